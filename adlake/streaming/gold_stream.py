@@ -46,11 +46,20 @@ class GoldChangelog:
 
 
 def silver_to_gold_stream(
-    spark: SparkSession, cfg: LakeConfig, trigger: str | None = None
+    spark: SparkSession,
+    cfg: LakeConfig,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, GoldChangelog]:
-    """Start the stream that keeps gold current as silver grows."""
+    """Start the stream that keeps gold current as silver grows.
+
+    Returns the query and the changelog whose ``current()`` is gold.
+    """
     changelog = GoldChangelog(spark, cfg.path("gold_stream", "updates"))
-    silver = spark.readStream.table(cfg.silver_name)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    silver = reader.table(cfg.silver_name)
     updates = gold_metrics(silver, cfg.window)
     writer = (
         updates.writeStream.queryName("silver-to-gold-campaign-stream")
