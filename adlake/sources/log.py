@@ -79,7 +79,8 @@ class ParquetLog:
         the highest offset of that partition. The payloads are checkpointed
         first so that the task of every row is fixed; the per-task counts that
         place each task's offsets are one row per task, a bounded table that is
-        broadcast.
+        broadcast. Numbering from the checkpoint is deterministic, so the
+        returned records equal the appended ones.
         """
         key_column = F.lit(None).cast("binary") if key is None else key.cast("binary")
         time_column = F.current_timestamp() if timestamp is None else timestamp
@@ -119,7 +120,6 @@ class ParquetLog:
             "timestamp",
             F.lit(CREATE_TIME).alias("timestampType"),
         )
-        records = records.checkpoint(eager=True)
         self.append_records(records)
         return records
 

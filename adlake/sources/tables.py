@@ -29,29 +29,35 @@ def _location(cfg: LakeConfig, path: str) -> str:
     return f"LOCATION '{path}'" if cfg.provider == "parquet" else ""
 
 
-def create_silver_table(spark: SparkSession, cfg: LakeConfig) -> None:
-    """Create the namespace and the date-partitioned silver table if absent."""
-    create_namespace(spark, cfg)
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {cfg.silver_name} (
+def silver_ddl(cfg: LakeConfig) -> str:
+    """CREATE TABLE IF NOT EXISTS for the date-partitioned silver table."""
+    return f"""CREATE TABLE IF NOT EXISTS {cfg.silver_name} (
     {ddl_columns(SILVER)}
 )
 USING {cfg.provider}
 PARTITIONED BY ({SILVER_PARTITION})
-{_location(cfg, cfg.silver_location)}"""
-    )
+{_location(cfg, cfg.silver_location)}""".rstrip()
 
 
-def create_gold_table(spark: SparkSession, cfg: LakeConfig) -> None:
-    """Create the namespace and the unpartitioned gold table if absent."""
-    create_namespace(spark, cfg)
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {cfg.gold_name} (
+def gold_ddl(cfg: LakeConfig) -> str:
+    """CREATE TABLE IF NOT EXISTS for the unpartitioned gold table."""
+    return f"""CREATE TABLE IF NOT EXISTS {cfg.gold_name} (
     {ddl_columns(GOLD)}
 )
 USING {cfg.provider}
-{_location(cfg, cfg.gold_location)}"""
-    )
+{_location(cfg, cfg.gold_location)}""".rstrip()
+
+
+def create_silver_table(spark: SparkSession, cfg: LakeConfig) -> None:
+    """Create the namespace and the date-partitioned silver table if absent."""
+    create_namespace(spark, cfg)
+    spark.sql(silver_ddl(cfg))
+
+
+def create_gold_table(spark: SparkSession, cfg: LakeConfig) -> None:
+    """Create the namespace and the unpartitioned gold table if absent."""
+    create_namespace(spark, cfg)
+    spark.sql(gold_ddl(cfg))
 
 
 def table_scan(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
