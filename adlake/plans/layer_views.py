@@ -21,13 +21,17 @@ from adlake.streaming.jobs import DEFAULT
 SILVER_RANGE = ("2026-04-10", "2026-04-12")
 
 
+def lake_with_log(spark: SparkSession, tables_dir: str, label: str) -> Lake:
+    """A fresh lake whose log holds the records of ``click_log``."""
+    lake = Lake.fresh(spark, label)
+    return lake.deliver(tables.read_table_file(spark, tables_dir, "click_log"))
+
+
 def lake_with_silver(
     spark: SparkSession, tables_dir: str, label: str, trigger: str | None = AVAILABLE_NOW
 ) -> Lake:
     """A fresh lake whose silver holds the silver stream's rows over ``click_log``."""
-    lake = Lake.fresh(spark, label)
-    lake.deliver(tables.read_table_file(spark, tables_dir, "click_log"))
-    return lake.run_silver(trigger)
+    return lake_with_log(spark, tables_dir, label).run_silver(trigger)
 
 
 def log_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

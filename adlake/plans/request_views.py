@@ -9,6 +9,7 @@ from adlake.config import use_utc
 from adlake.operators import ingest as ingest_ops
 from adlake.plans import ingest_job
 from adlake.plans.lake import Lake
+from adlake.plans.layer_views import lake_with_log
 from adlake.schemas import CLICK_FIELDS
 from adlake.sources import tables
 from adlake.sources.sinks import AVAILABLE_NOW
@@ -58,20 +59,15 @@ def encode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_ops.encode_clicks(_requests(spark, tables_dir), keep=("request_id",))
 
 
-def _lake_with_log(spark: SparkSession, tables_dir: str, label: str) -> Lake:
-    lake = Lake.fresh(spark, label)
-    return lake.deliver(tables.read_table_file(spark, tables_dir, "click_log"))
-
-
 def publish_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records appended to a log that already holds the click topic."""
-    lake = _lake_with_log(spark, tables_dir, "publish-clicks")
+    lake = lake_with_log(spark, tables_dir, "publish-clicks")
     return ingest_job.publish_clicks(lake.log, _requests(spark, tables_dir))
 
 
 def ingest_click_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the ingest job appended: one per distinct, stamped request."""
-    lake = _lake_with_log(spark, tables_dir, "ingest-click-requests")
+    lake = lake_with_log(spark, tables_dir, "ingest-click-requests")
     return ingest_job.ingest_requests(lake.log, _requests(spark, tables_dir))
 
 

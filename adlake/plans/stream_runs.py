@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adlake.config import PARTITIONED_PARQUET_TRIGGER
 from adlake.operators import to_silver
 from adlake.plans.lake import Lake
-from adlake.plans.layer_views import lake_with_silver
+from adlake.plans.layer_views import lake_with_log, lake_with_silver
 from adlake.plans.refresh import silver_to_gold_parquet
 from adlake.schemas import ENVELOPE, GOLD, SILVER_PARTITION
 from adlake.sources import tables
@@ -23,11 +23,6 @@ from adlake.streaming.gold_stream import silver_to_gold_stream as start_gold_str
 from adlake.streaming.jobs import DEFAULT, LakeStreams, drain
 
 
-def _lake_with_log(spark: SparkSession, tables_dir: str, label: str) -> Lake:
-    lake = Lake.fresh(spark, label)
-    return lake.deliver(tables.read_table_file(spark, tables_dir, "click_log"))
-
-
 def _deliver_tail(lake: Lake, tables_dir: str) -> Lake:
     return lake.deliver(tables.read_table_file(lake.spark, tables_dir, "click_log_tail"))
 
@@ -44,7 +39,7 @@ def _copy_log(lake: Lake, trigger: str | None) -> str:
 
 def log_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click topic read as a stream from its earliest record, as delivered."""
-    lake = _lake_with_log(spark, tables_dir, "log-stream-source")
+    lake = lake_with_log(spark, tables_dir, "log-stream-source")
     return spark.read.schema(ENVELOPE).parquet(_copy_log(lake, AVAILABLE_NOW))
 
 
@@ -53,7 +48,7 @@ def stream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The restart reuses the checkpoint and adds no row.
     """
-    lake = _lake_with_log(spark, tables_dir, "stream-to-parquet")
+    lake = lake_with_log(spark, tables_dir, "stream-to-parquet")
     _copy_log(lake, AVAILABLE_NOW)
     path = _copy_log(lake, AVAILABLE_NOW)
     return spark.read.schema(ENVELOPE).parquet(path)
@@ -61,13 +56,13 @@ def stream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze after the archive stream, with back-to-back micro-batches, drained the log."""
-    lake = _lake_with_log(spark, tables_dir, "log-to-bronze")
+    lake = lake_with_log(spark, tables_dir, "log-to-bronze")
     return lake.run_bronze(trigger=None).bronze()
 
 
 def dual_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in bronze and in silver after both streams ran together over one log."""
-    lake = _lake_with_log(spark, tables_dir, "dual-stream-ingest")
+    lake = lake_with_log(spark, tables_dir, "dual-stream-ingest")
     streams = LakeStreams(spark, lake.log, lake.cfg, bronze_trigger=None, silver_trigger=DEFAULT)
     streams.start()
     if not streams.is_running():
@@ -87,7 +82,7 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both restart from their checkpoints; a further restart with no new record
     adds nothing.
     """
-    lake = _lake_with_log(spark, tables_dir, "checkpoint-resume")
+    lake = lake_with_log(spark, tables_dir, "checkpoint-resume")
     lake.run_streams(AVAILABLE_NOW)
     _deliver_tail(lake, tables_dir)
     lake.run_streams(AVAILABLE_NOW)
@@ -111,14 +106,14 @@ def _partitioned_silver_dir(lake: Lake, trigger: str | None) -> str:
 
 def stream_to_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver streamed every 10 seconds to Parquet, one folder per click date."""
-    lake = _lake_with_log(spark, tables_dir, "stream-to-partitioned-parquet")
+    lake = lake_with_log(spark, tables_dir, "stream-to-partitioned-parquet")
     path = _partitioned_silver_dir(lake, PARTITIONED_PARQUET_TRIGGER)
     return tables.parquet_scan_typed(spark, path)
 
 
 def parquet_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date-partitioned silver Parquet files read with the declared silver schema."""
-    lake = _lake_with_log(spark, tables_dir, "parquet-scan-typed")
+    lake = lake_with_log(spark, tables_dir, "parquet-scan-typed")
     return tables.parquet_scan_typed(spark, _partitioned_silver_dir(lake, AVAILABLE_NOW))
 
 
