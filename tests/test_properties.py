@@ -13,7 +13,7 @@ from adlake.operators import bronze_project, gold_metrics, to_silver
 from adlake.schemas import CLICK_FIELDS, ENVELOPE
 from tests import reference_rules as ref
 
-# Made-up field values, odd ones included.
+# Made-up field values, odd ones included; the campaign names hold one word in NFC and NFD.
 TIMES = st.sampled_from(
     [
         "2026-04-01T10:00:00Z",
@@ -32,7 +32,7 @@ TIMES = st.sampled_from(
     ]
 )
 COSTS = st.sampled_from(["0.40", "-1.25", "0", "NaN", "Infinity", "1e-2", "1.5d", " 2.00", "1,25", "$1", "n/a", ""])
-CAMPAIGNS = st.sampled_from(["c1", "C1", " c1", "", "café", "café"])
+CAMPAIGNS = st.sampled_from(["c1", "C1", " c1", "", "caf\u00e9", "cafe\u0301"])
 TEXT = st.one_of(st.none(), st.text(max_size=6))
 
 
