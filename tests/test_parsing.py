@@ -10,7 +10,7 @@ from adlake.functions import click_date, click_revenue, click_timestamp, parse_c
 from adlake.operators import bronze_project, flatten_event, parse_click_json, typed_log
 from adlake.plans import log_views
 from adlake.schemas import CLICK_FIELDS, ENVELOPE
-from tests import reference_rules as ref
+from tests import reading_rules as rules
 
 
 def _texts(spark, values):
@@ -151,7 +151,7 @@ def typed_rows(spark, medium, odd):
 
 def test_revenue_by_brute_force(typed_rows):
     for row in typed_rows:
-        expected = ref.revenue(row.cost)
+        expected = rules.revenue(row.cost)
         if expected is not None and math.isnan(expected):
             assert math.isnan(row.revenue), row.cost
         else:
@@ -160,16 +160,16 @@ def test_revenue_by_brute_force(typed_rows):
 
 def test_date_by_brute_force(typed_rows):
     for row in typed_rows:
-        assert row.clickDate == ref.written_date(row.eventTime), row.eventTime
+        assert row.clickDate == rules.written_date(row.eventTime), row.eventTime
 
 
 def test_timestamp_by_brute_force(typed_rows):
-    today = ref.utc_today()
+    today = rules.utc_today()
     for row in typed_rows:
-        expected = ref.instant(row.eventTime, today)
+        expected = rules.instant(row.eventTime, today)
         if expected is not None and row.clickTS is not None and row.clickTS.date() != expected.date():
             # A time of day alone falls on the current date, which may have just turned.
-            expected = ref.instant(row.eventTime, row.clickTS.date())
+            expected = rules.instant(row.eventTime, row.clickTS.date())
         assert row.clickTS == expected, row.eventTime
 
 
@@ -180,7 +180,7 @@ def test_fields_by_brute_force(typed_rows):
             assert all(getattr(row, name) is None for name in CLICK_FIELDS)
             continue
         payload = bytes(row.value).decode("utf-8", errors="replace")
-        fields = ref.click_fields(payload)
+        fields = rules.click_fields(payload)
         if fields is None:
             continue
         checked += 1

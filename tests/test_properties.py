@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adlake.operators import bronze_project, gold_metrics, to_silver
 from adlake.schemas import CLICK_FIELDS, ENVELOPE
-from tests import reference_rules as ref
+from tests import reading_rules as rules
 
 # Made-up field values, odd ones included; the campaign names hold one word in NFC and NFD.
 TIMES = st.sampled_from(
@@ -64,16 +64,16 @@ def clicks(draw):
 def _expected_valid(payload):
     if payload is None:
         return False
-    fields = ref.click_fields(payload)
+    fields = rules.click_fields(payload)
     if fields is None:
         return False
     event_time, cost = fields.get("eventTime"), fields.get("cost")
     return (
         fields.get("eventId") is not None
         and fields.get("campaignId") is not None
-        and ref.instant(event_time, ref.utc_today()) is not None
-        and ref.written_date(event_time) is not None
-        and ref.revenue(cost) is not None
+        and rules.instant(event_time, rules.utc_today()) is not None
+        and rules.written_date(event_time) is not None
+        and rules.revenue(cost) is not None
     )
 
 
