@@ -156,3 +156,18 @@ def test_streams_stop_together_and_leave_session(spark, small):
     streams.stop()
     assert not streams.bronze.isActive and not streams.silver.isActive
     assert spark.range(1).count() == 1
+
+
+def test_silver_on_its_processing_time_trigger_equals_batch(spark, small, log):
+    assert _bag(layer_views.log_to_silver(spark, small)) == _bag(to_silver(log))
+
+
+def test_partitioned_parquet_on_its_trigger_equals_batch(spark, small, log):
+    assert _bag(stream_runs.stream_to_partitioned_parquet(spark, small)) == _bag(to_silver(log))
+
+
+def test_table_scan_returns_declared_order(spark, small, log):
+    scanned = layer_views.table_scan(spark, small)
+    assert scanned.columns == [f.name for f in to_silver(log).schema]
+    assert [f.dataType for f in scanned.schema] == [f.dataType for f in to_silver(log).schema]
+    assert _bag(scanned) == _bag(to_silver(log))
