@@ -87,6 +87,22 @@ class LakeConfig:
         return replace(self, **changes)
 
 
+def iceberg_catalog_settings(catalog: str, warehouse: str) -> dict[str, str]:
+    """Session settings for an Iceberg Hadoop catalog named ``catalog``.
+
+    Pass them to ``spark-submit --conf`` or the session builder, with an
+    Iceberg runtime jar that matches the cluster's Spark build, and use
+    ``LakeConfig(provider="iceberg", catalog=catalog)``.
+    """
+    prefix = f"spark.sql.catalog.{catalog}"
+    return {
+        "spark.sql.extensions": "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions",
+        prefix: "org.apache.iceberg.spark.SparkCatalog",
+        f"{prefix}.type": "hadoop",
+        f"{prefix}.warehouse": warehouse,
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 
