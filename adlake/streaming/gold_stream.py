@@ -5,7 +5,8 @@ watermark, so no click is ever dropped for being late: a late click updates
 its old window's state. In ``update`` mode each micro-batch emits the new
 totals of the windows it touched. Those are written as one folder per batch
 id, overwriting on replay, so a retried batch is idempotent. The current gold
-is, per key, the row of the newest batch.
+is, per key, the row of the newest batch; periodic snapshots keep that read
+bounded.
 
 The state holds one entry per gold row; at scale, run it on the RocksDB state
 store provider.
@@ -13,6 +14,7 @@ store provider.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,22 +25,72 @@ from adlake.schemas import GOLD, GOLD_KEY, column_names
 from adlake.sources.sinks import with_trigger
 
 BATCH_COLUMN = "batchId"
+SNAPSHOT_COLUMN = "upto"
 
 
 class GoldChangelog:
-    """Per-batch window updates in a Parquet directory, and the gold they add up to."""
+    """Per-batch window updates in Parquet, and the gold they add up to.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Layout under ``path``: ``updates/batchId=<n>/`` holds the windows batch n
+    touched; ``snapshots/upto=<n>/`` holds all of gold as of batch n. Every
+    ``compact_every`` batches a snapshot is written, so reading gold takes the
+    newest snapshot and only the updates after it: both are chosen by
+    partition pruning, and the read stays the size of gold plus recent changes.
+    Nothing is deleted; folders older than the newest snapshot are no longer
+    read and may be expired by retention.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
+
+    @property
+    def updates_path(self) -> str:
+        return f"{self.path}/updates"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        """Store one batch's updates; a replayed batch overwrites its own folder."""
+        updates.write.mode("overwrite").parquet(f"{self.updates_path}/{BATCH_COLUMN}={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def compact(self, upto: int) -> None:
+        """Write all of gold as of batch ``upto`` as a snapshot."""
+        self.current(upto).write.mode("overwrite").parquet(f"{self.snapshots_path}/{SNAPSHOT_COLUMN}={upto}")
 
-    def current(self) -> DataFrame:
-        """Gold now: for each campaign and window, its row from the newest batch."""
-        changes = self.spark.read.parquet(self.path)
+    def current(self, upto: int | None = None) -> DataFrame:
+        """Gold as of batch ``upto`` (default: the newest): per key, its newest row."""
         values = [name for name in column_names(GOLD) if name not in GOLD_KEY]
+        columns = [*GOLD_KEY, *values, BATCH_COLUMN]
+        changes = self._read(self.updates_path)
+        if changes is None:
+            return self.spark.createDataFrame([], GOLD)
+        if upto is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+        snapshots = self._read(self.snapshots_path)
+        if snapshots is not None:
+            if upto is not None:
+                snapshots = snapshots.where(F.col(SNAPSHOT_COLUMN) < upto)
+            newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+            if newest is not None:
+                base = snapshots.where(F.col(SNAPSHOT_COLUMN) == newest)
+                base = base.withColumn(BATCH_COLUMN, F.col(SNAPSHOT_COLUMN))
+                changes = base.select(*columns).unionByName(
+                    changes.where(F.col(BATCH_COLUMN) > newest).select(*columns)
+                )
         latest = changes.groupBy(*GOLD_KEY).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
         )
@@ -50,12 +102,13 @@ def silver_to_gold_stream(
     cfg: LakeConfig,
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 100,
 ) -> tuple[StreamingQuery, GoldChangelog]:
     """Start the stream that keeps gold current as silver grows.
 
     Returns the query and the changelog whose ``current()`` is gold.
     """
-    changelog = GoldChangelog(spark, cfg.path("gold_stream", "updates"))
+    changelog = GoldChangelog(spark, cfg.path("gold_stream"), compact_every)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

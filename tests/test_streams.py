@@ -171,3 +171,16 @@ def test_table_scan_returns_declared_order(spark, small, log):
     assert scanned.columns == [f.name for f in to_silver(log).schema]
     assert [f.dataType for f in scanned.schema] == [f.dataType for f in to_silver(log).schema]
     assert _bag(scanned) == _bag(to_silver(log))
+
+
+def test_gold_stream_with_snapshots_equals_batch_gold(spark, small, log):
+    from adlake.streaming.gold_stream import silver_to_gold_stream as start_gold_stream
+
+    lake = layer_views.lake_with_silver(spark, small, "test-gold-snapshots")
+    query, changelog = start_gold_stream(spark, lake.cfg, AVAILABLE_NOW, max_files_per_trigger=3, compact_every=2)
+    query.awaitTermination()
+    batches = changelog.spark.read.parquet(changelog.updates_path).select("batchId").distinct().count()
+    assert batches >= 4
+    snapshots = spark.read.parquet(changelog.snapshots_path).select("upto").distinct().count()
+    assert snapshots >= 1
+    _assert_same_gold(changelog.current(), gold_metrics(to_silver(log)))
