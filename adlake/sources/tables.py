@@ -21,8 +21,14 @@ def read_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def namespace_ddl(cfg: LakeConfig) -> str:
+    """CREATE NAMESPACE IF NOT EXISTS; a Parquet lake keeps it under its own root."""
+    location = f" LOCATION '{cfg.path('warehouse', cfg.namespace)}'" if cfg.provider == "parquet" else ""
+    return f"CREATE NAMESPACE IF NOT EXISTS {cfg.qualified_namespace}{location}"
+
+
 def create_namespace(spark: SparkSession, cfg: LakeConfig) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {cfg.qualified_namespace}")
+    spark.sql(namespace_ddl(cfg))
 
 
 def _location(cfg: LakeConfig, path: str) -> str:
