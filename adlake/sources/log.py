@@ -148,12 +148,27 @@ class KafkaLog:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap, "topic": self.topic}
 
+    def _connector(self, load):
+        try:
+            return load()
+        except AnalysisException as error:
+            if "Failed to find data source: kafka" not in str(error):
+                raise
+            raise RuntimeError(
+                "the Kafka connector is not on the classpath; add the "
+                f"spark-sql-kafka-0-10 package built for Spark {self.spark.version}"
+            ) from error
+
     def read(self) -> DataFrame:
-        return self.spark.read.format("kafka").options(**self.source_options()).load()
+        return self._connector(
+            lambda: self.spark.read.format("kafka").options(**self.source_options()).load()
+        )
 
     def read_stream(self, **options: str) -> DataFrame:
         merged = {**self.source_options(), **options}
-        return self.spark.readStream.format("kafka").options(**merged).load()
+        return self._connector(
+            lambda: self.spark.readStream.format("kafka").options(**merged).load()
+        )
 
     def publish(self, payloads: DataFrame, value: Column, key: Column | None = None, **_) -> None:
         columns = [value.cast("binary").alias("value")]
