@@ -48,6 +48,13 @@ def build_parser() -> argparse.ArgumentParser:
     _lake_arguments(ingest)
     _log_arguments(ingest)
     ingest.add_argument("--bounded", action="store_true", help="process what is available, then stop")
+    ingest.add_argument(
+        "--source-option",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="log source option, e.g. maxOffsetsPerTrigger=5000000; repeatable",
+    )
 
     gold = commands.add_parser("refresh-gold", help="recompute gold from all of silver")
     _lake_arguments(gold)
@@ -68,7 +75,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _config(args) -> LakeConfig:
-    return LakeConfig(root=args.root, namespace=args.namespace, catalog=args.catalog, provider=args.provider)
+    options = dict(item.split("=", 1) for item in getattr(args, "source_option", []))
+    return LakeConfig(
+        root=args.root,
+        namespace=args.namespace,
+        catalog=args.catalog,
+        provider=args.provider,
+        source_options=options,
+    )
 
 
 def _log(spark: SparkSession, args):

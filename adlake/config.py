@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +29,7 @@ class LakeConfig:
     ``root`` holds bronze, the table locations and every checkpoint directory.
     ``provider`` is ``parquet`` (session catalog, testable anywhere) or
     ``iceberg`` (needs the Iceberg runtime and a catalog named ``catalog``).
+    ``source_options`` pass through to both ingest streams' log source.
     """
 
     root: str
@@ -40,6 +41,9 @@ class LakeConfig:
     silver_trigger: str = SILVER_TRIGGER
     window: str = GOLD_WINDOW
     silver_query_name: str = "kafka-to-silver-clicks"
+    # Options for the log's stream source, e.g. maxOffsetsPerTrigger for Kafka
+    # or maxFilesPerTrigger for a Parquet log, to bound each micro-batch.
+    source_options: dict[str, str] = field(default_factory=dict)
 
     def _qualified(self, table: str) -> str:
         parts = [self.catalog] if self.catalog else []

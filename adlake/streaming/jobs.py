@@ -32,7 +32,7 @@ def log_to_bronze(click_log, cfg: LakeConfig, trigger: str | None = None) -> Str
     Without a trigger, micro-batches run back to back.
     """
     return stream_to_parquet(
-        bronze_project(click_log.read_stream()),
+        bronze_project(click_log.read_stream(**cfg.source_options)),
         cfg.bronze_path,
         cfg.bronze_checkpoint,
         trigger=trigger,
@@ -51,7 +51,7 @@ def log_to_silver(
     """
     create_silver_table(spark, cfg)
     return stream_to_table(
-        to_silver(click_log.read_stream()),
+        to_silver(click_log.read_stream(**cfg.source_options)),
         cfg.silver_name,
         cfg.silver_checkpoint,
         query_name=cfg.silver_query_name,

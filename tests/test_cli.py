@@ -11,8 +11,11 @@ from adlake.sources.tables import read_bronze, read_gold, read_silver, read_tabl
 
 def test_parser_requires_a_log():
     parser = build_parser()
-    args = parser.parse_args(["ingest", "--root", "/lake", "--log-path", "/log", "--bounded"])
+    args = parser.parse_args(
+        ["ingest", "--root", "/lake", "--log-path", "/log", "--bounded", "--source-option", "maxFilesPerTrigger=2"]
+    )
     assert args.bounded and args.log_path == "/log" and args.namespace == "lake"
+    assert args.source_option == ["maxFilesPerTrigger=2"]
 
 
 def test_ingest_refresh_and_show(spark, small, capsys):
@@ -20,7 +23,7 @@ def test_ingest_refresh_and_show(spark, small, capsys):
     log_path = base.path("log")
     ParquetLog(spark, log_path).append_records(read_table_file(spark, small, "click_log"))
     lake = ["--root", base.root, "--namespace", base.namespace]
-    main(["ingest", *lake, "--log-path", log_path, "--bounded"], spark=spark)
+    main(["ingest", *lake, "--log-path", log_path, "--bounded", "--source-option", "maxFilesPerTrigger=1"], spark=spark)
     main(["refresh-gold", *lake], spark=spark)
     main(["show", *lake, "gold", "-n", "5"], spark=spark)
     assert "campaignId" in capsys.readouterr().out
