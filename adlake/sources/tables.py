@@ -55,9 +55,31 @@ USING {cfg.provider}
 
 
 def create_silver_table(spark: SparkSession, cfg: LakeConfig) -> None:
-    """Create the namespace and the date-partitioned silver table if absent."""
+    """Create the namespace and the date-partitioned silver table if absent.
+
+    Without a persistent metastore a Parquet table is defined again in each
+    session over files already in its location. Batch-written partitions are
+    then registered again, or the table would read no rows; a table the
+    stream writes is read through the stream's commit log instead, and the
+    catalog then lists it without partitions, so there is nothing to register.
+    """
     create_namespace(spark, cfg)
+    defined = spark.catalog.tableExists(cfg.silver_name)
     spark.sql(silver_ddl(cfg))
+    if cfg.provider == "parquet" and not defined and _is_partitioned(spark, cfg.silver_name):
+        _recover_partitions(spark, cfg.silver_name)
+
+
+def _recover_partitions(spark: SparkSession, name: str) -> None:
+    try:
+        spark.catalog.recoverPartitions(name)
+    except Exception as error:  # a brand-new table has no folder to list yet
+        if "does not exist" not in str(error):
+            raise
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(column.isPartition for column in spark.catalog.listColumns(name))
 
 
 def create_gold_table(spark: SparkSession, cfg: LakeConfig) -> None:

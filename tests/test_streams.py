@@ -184,3 +184,16 @@ def test_gold_stream_with_snapshots_equals_batch_gold(spark, small, log):
     snapshots = spark.read.parquet(changelog.snapshots_path).select("upto").distinct().count()
     assert snapshots >= 1
     _assert_same_gold(changelog.current(), gold_metrics(to_silver(log)))
+
+
+def test_silver_reattaches_after_a_new_session_definition(spark, small, log):
+    from adlake.plans.refresh import append_silver
+    from adlake.sources.tables import create_silver_table, read_silver
+
+    streamed = layer_views.lake_with_silver(spark, small, "test-reattach-stream")
+    batch = Lake.fresh(spark, "test-reattach-batch")
+    append_silver(spark, batch.cfg, to_silver(log))
+    for lake in (streamed, batch):
+        spark.sql(f"DROP TABLE {lake.cfg.silver_name}")
+        create_silver_table(spark, lake.cfg)
+        assert _bag(read_silver(spark, lake.cfg)) == _bag(to_silver(log))
