@@ -66,22 +66,21 @@ def create_silver_table(spark: SparkSession, cfg: LakeConfig) -> None:
     create_namespace(spark, cfg)
     defined = spark.catalog.tableExists(cfg.silver_name)
     spark.sql(silver_ddl(cfg))
-    if cfg.provider == "parquet" and not defined and _is_partitioned(spark, cfg.silver_name):
+    if cfg.provider == "parquet" and not defined:
         _recover_partitions(spark, cfg.silver_name)
 
 
 def _recover_partitions(spark: SparkSession, name: str) -> None:
+    """Register partition folders; a brand-new table has no folder yet, and a
+    table defined over stream output is not partitioned in the catalog."""
     try:
         spark.catalog.recoverPartitions(name)
-    except Exception as error:  # a brand-new table has no folder to list yet
-        if "does not exist" not in str(error):
+    except Exception as error:
+        message = str(error)
+        if "does not exist" not in message and "NOT_A_PARTITIONED_TABLE" not in message:
             raise
 
 
-def _is_partitioned(spark: SparkSession, name: str) -> bool:
-    return any(column.isPartition for column in spark.catalog.listColumns(name))
-
-
 def create_gold_table(spark: SparkSession, cfg: LakeConfig) -> None:
     """Create the namespace and the unpartitioned gold table if absent."""
     create_namespace(spark, cfg)
