@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlake.config import DEFAULT_TOPIC
+from adlake.config import DEFAULT_TOPIC, scratch_root
 from adlake.schemas import ENVELOPE, column_names
 
 ENVELOPE_COLUMNS = column_names(ENVELOPE)
@@ -82,6 +82,7 @@ class ParquetLog:
         broadcast. Numbering from the checkpoint is deterministic, so the
         returned records equal the appended ones.
         """
+        scratch_root(self.spark)  # checkpoint() below needs a checkpoint folder
         key_column = F.lit(None).cast("binary") if key is None else key.cast("binary")
         time_column = F.current_timestamp() if timestamp is None else timestamp
         staged = payloads.select(
