@@ -120,11 +120,11 @@ def parquet_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_to_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold kept by the streaming aggregate once it has read all of silver.
 
-    Silver files are read a few per micro-batch, so later batches update
-    windows that earlier ones emitted.
+    The state is split into as many partitions as the cluster has cores.
     """
     lake = lake_with_silver(spark, tables_dir, "silver-to-gold-stream")
-    query, changelog = start_gold_stream(spark, lake.cfg, AVAILABLE_NOW, max_files_per_trigger=8)
+    cores = spark.sparkContext.defaultParallelism
+    query, changelog = start_gold_stream(spark, lake.cfg, AVAILABLE_NOW, state_partitions=cores)
     drain(query, bounded=True)
     return changelog.current()
 

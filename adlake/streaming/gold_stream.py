@@ -103,10 +103,15 @@ def silver_to_gold_stream(
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int = 100,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, GoldChangelog]:
     """Start the stream that keeps gold current as silver grows.
 
-    Returns the query and the changelog whose ``current()`` is gold.
+    ``state_partitions`` sets how many partitions the aggregation state is
+    split into; it is fixed by the first run of a checkpoint, so size it for
+    the gold the stream will hold. By default the session's shuffle
+    partitions apply. Returns the query and the changelog whose ``current()``
+    is gold.
     """
     changelog = GoldChangelog(spark, cfg.path("gold_stream"), compact_every)
     reader = spark.readStream
@@ -120,4 +125,12 @@ def silver_to_gold_stream(
         .option("checkpointLocation", cfg.checkpoint("silver-to-gold-campaign-stream"))
         .foreachBatch(changelog.write_batch)
     )
-    return with_trigger(writer, trigger).start(), changelog
+    if state_partitions is None:
+        return with_trigger(writer, trigger).start(), changelog
+    # The stream copies the session's settings when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return with_trigger(writer, trigger).start(), changelog
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -177,7 +177,9 @@ def test_gold_stream_with_snapshots_equals_batch_gold(spark, small, log):
     from adlake.streaming.gold_stream import silver_to_gold_stream as start_gold_stream
 
     lake = layer_views.lake_with_silver(spark, small, "test-gold-snapshots")
-    query, changelog = start_gold_stream(spark, lake.cfg, AVAILABLE_NOW, max_files_per_trigger=3, compact_every=2)
+    query, changelog = start_gold_stream(
+        spark, lake.cfg, AVAILABLE_NOW, max_files_per_trigger=3, compact_every=2, state_partitions=4
+    )
     query.awaitTermination()
     batches = changelog.spark.read.parquet(changelog.updates_path).select("batchId").distinct().count()
     assert batches >= 4
