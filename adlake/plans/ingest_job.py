@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from adlake.functions import click_json
 from adlake.operators import distinct_requests, stamp_ingest_time
+from adlake.sources.log import ClickLog
 
 
-def ingest_requests(click_log, requests: DataFrame, arrival: str = "received_at") -> DataFrame:
+def ingest_requests(click_log: ClickLog, requests: DataFrame, arrival: str = "received_at") -> DataFrame:
     """Stamp, encode and publish each distinct request; returns the records appended.
 
     ``arrival`` names the column holding the server's receive time; it becomes
@@ -24,6 +25,6 @@ def ingest_requests(click_log, requests: DataFrame, arrival: str = "received_at"
     return click_log.publish(stamped, value=click_json(), timestamp=F.col(arrival))
 
 
-def publish_clicks(click_log, clicks: DataFrame, timestamp: Column | None = None) -> DataFrame:
+def publish_clicks(click_log: ClickLog, clicks: DataFrame, timestamp: Column | None = None) -> DataFrame:
     """Append each click row, as it stands, to the log as a keyless JSON record."""
     return click_log.publish(clicks, value=click_json(), timestamp=timestamp)

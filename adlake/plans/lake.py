@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlake.config import DEFAULT_TOPIC, LakeConfig, fresh_lake, use_utc
-from adlake.sources.log import ParquetLog
+from adlake.sources.log import ClickLog, ParquetLog
 from adlake.sources.sinks import AVAILABLE_NOW
 from adlake.sources.tables import read_bronze, read_gold, read_silver
 from adlake.streaming.jobs import LakeStreams, drain, log_to_bronze, log_to_silver
@@ -19,7 +19,15 @@ from adlake.plans.refresh import silver_to_gold
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, cfg: LakeConfig, click_log):
+    """A lake's configuration and log, with its jobs as methods.
+
+    ``deliver`` appends records to the log; ``run_bronze``, ``run_silver`` and
+    ``run_streams`` run the ingest streams until the log is drained;
+    ``refresh_gold`` recomputes gold; ``bronze``, ``silver`` and ``gold`` read
+    the stored layers.
+    """
+
+    def __init__(self, spark: SparkSession, cfg: LakeConfig, click_log: ClickLog):
         self.spark = spark
         self.cfg = cfg
         self.log = click_log

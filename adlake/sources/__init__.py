@@ -1,6 +1,6 @@
 """Sources and sinks of the click lake: the log, catalog tables and Parquet directories."""
 
-from adlake.sources.log import KafkaLog, ParquetLog
+from adlake.sources.log import ClickLog, KafkaLog, ParquetLog
 from adlake.sources.sinks import (
     AVAILABLE_NOW,
     overwrite_parquet,
@@ -23,6 +23,7 @@ from adlake.sources.tables import (
 
 __all__ = [
     "AVAILABLE_NOW",
+    "ClickLog",
     "KafkaLog",
     "ParquetLog",
     "create_gold_table",

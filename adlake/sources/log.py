@@ -11,6 +11,8 @@ Two backends share one interface:
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,18 @@ CREATE_TIME = 0
 _ROW_INDEX_BITS = 33
 
 
+class ClickLog(Protocol):
+    """What the lake's jobs need from a log."""
+
+    topic: str
+
+    def read(self) -> DataFrame: ...
+
+    def read_stream(self, **options: str) -> DataFrame: ...
+
+    def publish(self, payloads: DataFrame, value: Column, key: Column | None = None, **kwargs): ...
+
+
 class ParquetLog:
     """A log topic stored as Parquet files in one directory.
 

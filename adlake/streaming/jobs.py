@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlake.config import LakeConfig
 from adlake.operators import bronze_project, to_silver
 from adlake.schemas import SILVER_PARTITION
+from adlake.sources.log import ClickLog
 from adlake.sources.sinks import AVAILABLE_NOW, stream_to_parquet, stream_to_table
 from adlake.sources.tables import create_silver_table
 
@@ -26,7 +27,7 @@ BRONZE_QUERY_NAME = "kafka-to-bronze-clicks"
 DEFAULT = "default"
 
 
-def log_to_bronze(click_log, cfg: LakeConfig, trigger: str | None = None) -> StreamingQuery:
+def log_to_bronze(click_log: ClickLog, cfg: LakeConfig, trigger: str | None = None) -> StreamingQuery:
     """Archive every log record as a bronze row in an unpartitioned Parquet directory.
 
     Without a trigger, micro-batches run back to back.
@@ -41,7 +42,7 @@ def log_to_bronze(click_log, cfg: LakeConfig, trigger: str | None = None) -> Str
 
 
 def log_to_silver(
-    spark: SparkSession, click_log, cfg: LakeConfig, trigger: str | None = DEFAULT
+    spark: SparkSession, click_log: ClickLog, cfg: LakeConfig, trigger: str | None = DEFAULT
 ) -> StreamingQuery:
     """Parse, type and validate clicks into the date-partitioned silver table.
 
@@ -88,7 +89,7 @@ class LakeStreams:
     def __init__(
         self,
         spark: SparkSession,
-        click_log,
+        click_log: ClickLog,
         cfg: LakeConfig,
         bronze_trigger: str | None = None,
         silver_trigger: str | None = DEFAULT,
