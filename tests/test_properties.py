@@ -77,7 +77,7 @@ def _expected_valid(payload):
     )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(payloads=st.lists(clicks(), min_size=0, max_size=30))
 def test_layers_add_up(spark, payloads):
     rows = [

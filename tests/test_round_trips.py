@@ -16,7 +16,7 @@ EPOCH = datetime(1970, 1, 1)
 INSTANTS = st.integers(min_value=0, max_value=4_102_444_800 * 1_000_000).map(
     lambda micros: EPOCH + timedelta(microseconds=micros)
 )
-SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS
