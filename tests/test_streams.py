@@ -60,17 +60,21 @@ def test_stream_to_parquet_restart_adds_nothing(spark, small, log):
     assert _bag(stream_runs.stream_to_parquet(spark, small)) == _bag(log)
 
 
-def test_checkpoint_resume(spark, small, both_logs):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_checkpoint_resume(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    log = read_table_file(spark, folder, "click_log")
+    both_logs = log.unionByName(read_table_file(spark, folder, "click_log_tail"))
     lake = Lake.fresh(spark, "test-resume")
-    lake.deliver(read_table_file(spark, small, "click_log"))
+    lake.deliver(log)
     lake.run_streams(AVAILABLE_NOW)
     first_bronze = lake.bronze().count()
-    lake.deliver(read_table_file(spark, small, "click_log_tail"))
+    lake.deliver(read_table_file(spark, folder, "click_log_tail"))
     lake.run_streams(AVAILABLE_NOW)
     lake.run_streams(AVAILABLE_NOW)
     bronze = lake.bronze()
-    assert first_bronze == read_table_file(spark, small, "click_log").count()
-    assert bronze.count() == both_logs.count()
+    assert first_bronze == log.count()
+    assert _bag(bronze) == _bag(bronze_project(both_logs))
     assert bronze.select("topic", "partition", "offset").distinct().count() == both_logs.count()
     assert _bag(lake.silver()) == _bag(to_silver(both_logs))
 
