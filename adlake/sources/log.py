@@ -28,6 +28,9 @@ CREATE_TIME = 0
 # Bits below a task's index in monotonically_increasing_id(): the row index within the task.
 _ROW_INDEX_BITS = 33
 
+# Hidden folder, beside the records, holding each partition's highest offset.
+OFFSETS_FOLDER = "_offsets"
+
 
 class ClickLog(Protocol):
     """What the lake's jobs need from a log."""
@@ -46,13 +49,24 @@ class ParquetLog:
 
     (topic, partition, offset) identifies a record. Appends never rewrite
     existing files, so a stream that has already read them is not disturbed.
+
+    Beside the records, a hidden ``_offsets`` folder keeps each partition's
+    highest offset, one small row per partition and append. An append records
+    its new highest offsets there before it writes its records, so finding the
+    next free offsets reads that table, not the whole log, and a failure
+    between the two writes can leave a gap in the offsets but never reuse one.
+    One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.topic = topic
 
+    @property
+    def offsets_path(self) -> str:
+        return f"{self.path}/{OFFSETS_FOLDER}"
+
     def read(self) -> DataFrame:
         """Every record as a batch DataFrame with the envelope columns."""
         return self.spark.read.schema(ENVELOPE).parquet(self.path)
@@ -66,17 +80,42 @@ class ParquetLog:
 
     def append_records(self, records: DataFrame) -> None:
         """Append records that already carry their coordinates, unchanged."""
-        records.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(self.path)
+        envelope = records.select(*ENVELOPE_COLUMNS)
+        self._offsets_table()
+        self._reserve(envelope)
+        envelope.write.mode("append").parquet(self.path)
 
-    def _next_offsets(self) -> DataFrame:
-        """Per partition, the highest offset so far; one small row per log partition."""
+    def _read_or_none(self, reader) -> DataFrame | None:
         try:
-            existing = self.read().where(F.col("topic") == self.topic)
+            return reader()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], "partition int, _last bigint")
-        return existing.groupBy("partition").agg(F.max("offset").alias("_last"))
+            return None
+
+    def _reserve(self, records: DataFrame) -> None:
+        """Record the highest offset per partition of records about to be written."""
+        highest = records.groupBy("partition").agg(F.max("offset").alias("offset"))
+        highest.write.mode("append").parquet(self.offsets_path)
+
+    def _offsets_table(self) -> DataFrame | None:
+        """The offsets table; a log written before it existed is scanned once to start it."""
+        table = self._read_or_none(lambda: self.spark.read.parquet(self.offsets_path))
+        if table is None:
+            existing = self._read_or_none(self.read)
+            if existing is None:
+                return None
+            self._reserve(existing)
+            table = self.spark.read.parquet(self.offsets_path)
+        return table
+
+    def _offsets_so_far(self) -> list[tuple[int, int]]:
+        """(partition, highest offset) for every partition; one row per partition."""
+        table = self._offsets_table()
+        if table is None:
+            return []
+        highest = table.groupBy("partition").agg(F.max("offset").alias("offset"))
+        return [(row.partition, row.offset) for row in highest.collect()]
 
     def publish(
         self,
@@ -105,9 +144,10 @@ class ParquetLog:
             time_column.alias("timestamp"),
         ).checkpoint(eager=True)
 
-        last = self._next_offsets()
+        so_far = self._offsets_so_far()
         if partitions is None:
-            partitions = max(1, last.count())
+            partitions = max(1, len(so_far))
+        last = self.spark.createDataFrame(so_far, "partition int, _last bigint")
 
         numbered = staged.withColumns(
             {
@@ -135,7 +175,8 @@ class ParquetLog:
             "timestamp",
             F.lit(CREATE_TIME).alias("timestampType"),
         )
-        self.append_records(records)
+        self._reserve(records)
+        records.write.mode("append").parquet(self.path)
         return records
 
 

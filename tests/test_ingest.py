@@ -127,3 +127,30 @@ def test_requests_to_gold_counts_valid_requests(spark, small):
     expected = valid.groupBy("campaignId", F.window("received_at", "5 minutes").start.alias("windowStart")).count()
     got = {(r.campaignId, r.windowStart): r.clickCount for r in gold.collect()}
     assert got == {(r.campaignId, r.windowStart): r["count"] for r in expected.collect()}
+
+
+def test_offsets_table_keeps_publishes_cheap_and_safe(spark, small, tmp_path):
+    from adlake.sources.log import OFFSETS_FOLDER
+
+    path = str(tmp_path / "log")
+    records = read_table_file(spark, small, "click_log")
+    # A log written directly, before any offsets table existed.
+    records.write.parquet(path)
+    log = ParquetLog(spark, path)
+    highest = {r.partition: r.o for r in records.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
+    requests = read_table_file(spark, small, "click_requests").limit(20)
+    first = ingest_job.publish_clicks(log, requests).collect()
+    assert all(r.offset > highest[r.partition] for r in first if r.partition in highest)
+    assert spark.read.parquet(f"{path}/{OFFSETS_FOLDER}").count() > 0
+    assert log.read().count() == records.count() + 20
+
+    # Offsets reserved by an append that never wrote its records leave a gap, never a clash.
+    used = {(r.partition, r.offset) for r in log.read().select("partition", "offset").collect()}
+    reserved = max(o for _, o in used) + 100
+    spark.createDataFrame([(p, reserved) for p in {p for p, _ in used}], "partition int, offset bigint").write.mode(
+        "append"
+    ).parquet(f"{path}/{OFFSETS_FOLDER}")
+    second = ingest_job.publish_clicks(log, requests).collect()
+    assert all(r.offset > reserved for r in second)
+    coordinates = log.read().select("topic", "partition", "offset")
+    assert coordinates.distinct().count() == coordinates.count() == records.count() + 40
