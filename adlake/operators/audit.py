@@ -1,9 +1,12 @@
-"""Audits of what silver and gold hold: repeated clicks and how late clicks arrive.
+"""Audits of the lake: bronze coverage of the log, repeated clicks and lateness.
 
-Gold counts every silver row, so a click sent twice is counted twice; the
-duplicate audit shows where that happens. The lateness profile measures how
-far the log's broker time trails each click's own time, the figure a
-watermark for a streaming gold would have to cover.
+Bronze must hold every log record exactly once; the coverage audit counts,
+per log partition, records bronze lacks and rows it holds more than once, the
+trace a lost or swapped checkpoint leaves. Gold counts every silver row, so a
+click sent twice is counted twice; the duplicate audit shows where that
+happens. The lateness profile measures how far the log's broker time trails
+each click's own time, the figure a watermark for a streaming gold would have
+to cover.
 """
 
 from __future__ import annotations
@@ -17,6 +20,30 @@ QUANTILE_ACCURACY = 10_000
 LATE_AFTER_SECONDS = 3600
 
 
+def bronze_coverage(log: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per topic and partition: log records, records missing from bronze, extra bronze rows.
+
+    Bronze rows are first counted per coordinate, in every task before the
+    shuffle, so a record archived many times arrives as one row; the join is
+    then one to one on (topic, partition, offset) and carries no payloads.
+    ``missing`` counts log records with no bronze row, ``repeated`` bronze rows
+    beyond the first of a record, ``unknown`` bronze rows whose coordinates
+    are not in the log.
+    """
+    keys = ["topic", "partition", "offset"]
+    in_log = log.select(*keys).distinct().withColumn("_in_log", F.lit(1))
+    archived = bronze.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = in_log.join(archived, keys, "full_outer")
+    return joined.groupBy("topic", "partition").agg(
+        F.count("_in_log").alias("logRecords"),
+        F.sum(F.when(F.col("_copies").isNull(), 1).otherwise(0)).alias("missing"),
+        F.sum(F.when(F.col("_in_log").isNotNull(), F.greatest(F.col("_copies") - 1, F.lit(0)))).alias(
+            "repeated"
+        ),
+        F.sum(F.when(F.col("_in_log").isNull(), F.col("_copies")).otherwise(0)).alias("unknown"),
+    )
+
+
 def duplicate_click_audit(silver: DataFrame) -> DataFrame:
     """Per campaign and click date, events seen more than once and the extra rows.
 

@@ -66,3 +66,23 @@ def test_lateness_counts_every_valid_click(spark, small):
     profile = audit_views.click_lateness(spark, small)
     total = sum(r.clicks for r in profile.collect())
     assert total == valid_click_filter(read_table_file(spark, small, "click_log")).count()
+
+
+def test_bronze_coverage_of_a_complete_archive(spark, small):
+    from adlake.sources.tables import read_table_file
+
+    rows = audit_views.bronze_coverage(spark, small).collect()
+    log = read_table_file(spark, small, "click_log").unionByName(read_table_file(spark, small, "click_log_tail"))
+    assert sum(r.logRecords for r in rows) == log.count()
+    assert all(r.missing == 0 and r.repeated == 0 and r.unknown == 0 for r in rows)
+
+
+def test_bronze_coverage_finds_losses_and_copies(spark):
+    # Made-up coordinates: record 2 lost, record 3 archived three times, one stray row.
+    log = spark.createDataFrame([("t", 0, 1), ("t", 0, 2), ("t", 0, 3), ("t", 1, 1)], "topic string, partition int, offset bigint")
+    bronze = spark.createDataFrame(
+        [("t", 0, 1), ("t", 0, 3), ("t", 0, 3), ("t", 0, 3), ("t", 1, 1), ("t", 1, 9)],
+        "topic string, partition int, offset bigint",
+    )
+    got = {(r.topic, r.partition): (r.logRecords, r.missing, r.repeated, r.unknown) for r in audit.bronze_coverage(log, bronze).collect()}
+    assert got == {("t", 0): (3, 1, 2, 0), ("t", 1): (1, 0, 0, 1)}
