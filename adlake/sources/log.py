@@ -132,8 +132,9 @@ class ParquetLog:
         the highest offset of that partition. The payloads are checkpointed
         first so that the task of every row is fixed; the per-task counts that
         place each task's offsets are one row per task, a bounded table that is
-        broadcast. Numbering from the checkpoint is deterministic, so the
-        returned records equal the appended ones.
+        checkpointed, broadcast, and also gives the offsets to reserve, so the
+        records are computed only to be written. Numbering from the checkpoint
+        is deterministic, so the returned records equal the appended ones.
         """
         scratch_root(self.spark)  # checkpoint() below needs a checkpoint folder
         key_column = F.lit(None).cast("binary") if key is None else key.cast("binary")
@@ -164,9 +165,19 @@ class ParquetLog:
         starts = (
             per_task.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
             .join(last, "partition", "left")
-            .select("_task", (F.coalesce("_last", F.lit(-1)) + 1 + F.col("_before")).alias("_first"))
+            .select(
+                "_task",
+                "partition",
+                "_rows",
+                (F.coalesce("_last", F.lit(-1)) + 1 + F.col("_before")).alias("_first"),
+            )
+            .checkpoint(eager=True)
         )
-        records = numbered.join(F.broadcast(starts), "_task").select(
+        highest = starts.groupBy("partition").agg(
+            F.max(F.col("_first") + F.col("_rows") - 1).alias("offset")
+        )
+        highest.write.mode("append").parquet(self.offsets_path)
+        records = numbered.join(F.broadcast(starts.select("_task", "_first")), "_task").select(
             "key",
             "value",
             F.lit(self.topic).alias("topic"),
@@ -175,7 +186,6 @@ class ParquetLog:
             "timestamp",
             F.lit(CREATE_TIME).alias("timestampType"),
         )
-        self._reserve(records)
         records.write.mode("append").parquet(self.path)
         return records
 
