@@ -10,6 +10,7 @@ a silver trigger of 15 seconds and five-minute gold windows.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass, field, replace
@@ -20,6 +21,10 @@ DEFAULT_TOPIC = "ad-clicks"
 SILVER_TRIGGER = "15 seconds"
 PARTITIONED_PARQUET_TRIGGER = "10 seconds"
 GOLD_WINDOW = "5 minutes"
+PROVIDERS = ("parquet", "iceberg")
+
+# Catalog, namespace and table names are written into SQL, so they must be plain identifiers.
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,14 @@ class LakeConfig:
     # or maxFilesPerTrigger for a Parquet log, to bound each micro-batch.
     source_options: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.provider not in PROVIDERS:
+            raise ValueError(f"provider must be one of {PROVIDERS}, not {self.provider!r}")
+        names = [self.namespace, self.silver_table, self.gold_table] + ([self.catalog] if self.catalog else [])
+        for name in names:
+            if not _IDENTIFIER.fullmatch(name):
+                raise ValueError(f"{name!r} is not a plain SQL identifier")
+
     def _qualified(self, table: str) -> str:
         parts = [self.catalog] if self.catalog else []
         return ".".join(parts + [self.namespace, table])

@@ -23,7 +23,7 @@ def read_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 def namespace_ddl(cfg: LakeConfig) -> str:
     """CREATE NAMESPACE IF NOT EXISTS; a Parquet lake keeps it under its own root."""
-    location = f" LOCATION '{cfg.path('warehouse', cfg.namespace)}'" if cfg.provider == "parquet" else ""
+    location = f" {_location(cfg, cfg.path('warehouse', cfg.namespace))}" if cfg.provider == "parquet" else ""
     return f"CREATE NAMESPACE IF NOT EXISTS {cfg.qualified_namespace}{location}"
 
 
@@ -31,8 +31,13 @@ def create_namespace(spark: SparkSession, cfg: LakeConfig) -> None:
     spark.sql(namespace_ddl(cfg))
 
 
+def _literal(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _location(cfg: LakeConfig, path: str) -> str:
-    return f"LOCATION '{path}'" if cfg.provider == "parquet" else ""
+    return f"LOCATION {_literal(path)}" if cfg.provider == "parquet" else ""
 
 
 def silver_ddl(cfg: LakeConfig) -> str:
