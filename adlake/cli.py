@@ -48,6 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
     _lake_arguments(ingest)
     _log_arguments(ingest)
     ingest.add_argument("--bounded", action="store_true", help="process what is available, then stop")
+    ingest.add_argument(
+        "--max-restarts", type=int, default=3, help="restarts of a failed stream before giving up"
+    )
     ingest.add_argument(
         "--source-option",
         action="append",
@@ -101,7 +104,7 @@ def _ingest(spark: SparkSession, args) -> None:
         streams.drain()
         return
     try:
-        spark.streams.awaitAnyTermination()
+        streams.supervise(max_restarts=args.max_restarts)
     finally:
         streams.stop()
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -124,6 +125,39 @@ class LakeStreams:
         finally:
             self.stop()
 
+    def supervise(self, max_restarts: int = 3, poll_seconds: float = 10.0) -> None:
+        """Keep both streams running until they are stopped.
+
+        A stream that fails is started again from its checkpoint, so it resumes
+        after its last committed micro-batch and loses or repeats nothing. After
+        ``max_restarts`` failures in all, both streams are stopped and the last
+        error is raised. Returns when both streams have stopped cleanly.
+        """
+        restarts = 0
+        while True:
+            try:
+                self.spark.streams.awaitAnyTermination(int(poll_seconds * 1000))
+            except StreamingQueryException:
+                pass  # each failed query is found and handled below
+            self.spark.streams.resetTerminated()
+            failed = [
+                (name, query)
+                for name, query in (("bronze", self.bronze), ("silver", self.silver))
+                if query is not None and not query.isActive and query.exception() is not None
+            ]
+            if not failed and not any(q is not None and q.isActive for q in (self.bronze, self.silver)):
+                return
+            for name, query in failed:
+                restarts += 1
+                log.error("%s stream failed (%d of %d restarts): %s", name, restarts, max_restarts, query.exception())
+                if restarts > max_restarts:
+                    self.stop()
+                    raise query.exception()
+                if name == "bronze":
+                    self.bronze = log_to_bronze(self.click_log, self.cfg, self.bronze_trigger)
+                else:
+                    self.silver = log_to_silver(self.spark, self.click_log, self.cfg, self.silver_trigger)
+
     def stop(self) -> None:
         errors = []
         for query in (self.bronze, self.silver):

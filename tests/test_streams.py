@@ -203,3 +203,34 @@ def test_silver_reattaches_after_a_new_session_definition(spark, small, log):
         spark.sql(f"DROP TABLE {lake.cfg.silver_name}")
         create_silver_table(spark, lake.cfg)
         assert _bag(read_silver(spark, lake.cfg)) == _bag(to_silver(log))
+
+
+def test_supervisor_gives_up_on_a_stream_that_keeps_failing(spark, small):
+    from adlake.sources.log import ParquetLog
+
+    lake = Lake.fresh(spark, "test-supervise")
+    lake.deliver(read_table_file(spark, small, "click_log"))
+    # A made-up file of junk bytes in the log folder, so both streams fail on reading it.
+    with open(f"{lake.log.path}/part-junk.parquet", "wb") as junk:
+        junk.write(b"not a parquet file")
+    streams = LakeStreams(spark, ParquetLog(spark, lake.log.path), lake.cfg, bronze_trigger=None, silver_trigger=None)
+    streams.start()
+    with pytest.raises(Exception):
+        streams.supervise(max_restarts=2, poll_seconds=1)
+    assert not streams.bronze.isActive and not streams.silver.isActive
+    assert spark.range(1).count() == 1
+
+
+def test_supervisor_returns_when_streams_stop(spark, small):
+    import threading
+
+    lake = Lake.fresh(spark, "test-supervise-stop")
+    lake.deliver(read_table_file(spark, small, "click_log"))
+    streams = LakeStreams(spark, lake.log, lake.cfg, bronze_trigger=None, silver_trigger=None).start()
+    streams.bronze.processAllAvailable()
+    streams.silver.processAllAvailable()
+    timer = threading.Timer(2.0, streams.stop)
+    timer.start()
+    streams.supervise(poll_seconds=1)
+    timer.join()
+    assert lake.bronze().count() == read_table_file(spark, small, "click_log").count()
