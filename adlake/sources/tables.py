@@ -103,10 +103,14 @@ def table_scan(spark: SparkSession, name: str, schema: StructType | None = None)
 
 
 def read_silver(spark: SparkSession, cfg: LakeConfig) -> DataFrame:
+    """All of silver, its table defined first in case this session has not yet."""
+    create_silver_table(spark, cfg)
     return table_scan(spark, cfg.silver_name, SILVER)
 
 
 def read_gold(spark: SparkSession, cfg: LakeConfig) -> DataFrame:
+    """All of gold, its table defined first in case this session has not yet."""
+    create_gold_table(spark, cfg)
     return table_scan(spark, cfg.gold_name, GOLD)
 
 

@@ -44,3 +44,31 @@ def test_ingest_requests_appends_to_the_log(spark, small):
     log = ParquetLog(spark, log_path).read()
     assert log.count() == distinct
     assert log.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_jobs_work_across_separate_sessions(spark, small, tmp_path):
+    """Each command runs in its own process, as scheduled jobs do, with no shared catalog."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    lake, log_path = str(tmp_path / "lake"), str(tmp_path / "log")
+
+    def run(*args):
+        done = subprocess.run([sys.executable, "-m", "adlake", *args], cwd=str(tmp_path), env=env,
+                              capture_output=True, text=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-2000:]
+        return done.stdout
+
+    run("ingest-requests", "--log-path", log_path, "--requests", f"{small}/click_requests.parquet")
+    run("ingest", "--root", lake, "--log-path", log_path, "--bounded")
+    run("refresh-gold", "--root", lake)
+    assert "campaignId" in run("show", "gold", "--root", lake, "-n", "3")
+
+    cfg = LakeConfig(root=lake)
+    records = ParquetLog(spark, log_path).read()
+    assert read_bronze(spark, cfg).count() == records.count()
+    assert read_silver(spark, cfg).count() == to_silver(records).count()
+    assert read_gold(spark, cfg).agg(F.sum("clickCount")).first()[0] == to_silver(records).count()
