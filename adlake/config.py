@@ -53,7 +53,9 @@ class LakeConfig:
     def __post_init__(self):
         if self.provider not in PROVIDERS:
             raise ValueError(f"provider must be one of {PROVIDERS}, not {self.provider!r}")
-        names = [self.namespace, self.silver_table, self.gold_table] + ([self.catalog] if self.catalog else [])
+        names = [self.namespace, self.silver_table, self.gold_table]
+        if self.catalog:
+            names.append(self.catalog)
         for name in names:
             if not _IDENTIFIER.fullmatch(name):
                 raise ValueError(f"{name!r} is not a plain SQL identifier")
