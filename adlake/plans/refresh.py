@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlake.config import LakeConfig
 from adlake.operators import bronze_to_silver, gold_metrics
+from adlake.operators.topk import DEFAULT_ROWS, preview
 from adlake.schemas import SILVER, column_names
 from adlake.sources.sinks import overwrite_parquet, overwrite_table
 from adlake.sources.tables import create_gold_table, create_silver_table, read_silver
@@ -28,6 +29,11 @@ def silver_to_gold(spark: SparkSession, cfg: LakeConfig) -> bool:
     return overwrite_table(gold, cfg.gold_name, cfg.provider, nonempty=timed)
 
 
+def preview_gold(spark: SparkSession, cfg: LakeConfig, n: int = DEFAULT_ROWS) -> DataFrame:
+    """Any n rows of the gold a refresh would write now, without writing it."""
+    return preview(gold_metrics(read_silver(spark, cfg), cfg.window), n)
+
+
 def silver_to_gold_parquet(spark: SparkSession, cfg: LakeConfig, path: str) -> None:
     """Recompute gold from all of silver and replace a Parquet directory with it."""
     overwrite_parquet(gold_metrics(read_silver(spark, cfg), cfg.window), path)

@@ -234,3 +234,16 @@ def test_supervisor_returns_when_streams_stop(spark, small):
     streams.supervise(poll_seconds=1)
     timer.join()
     assert lake.bronze().count() == read_table_file(spark, small, "click_log").count()
+
+
+def test_gold_preview_before_writing(spark, small, log):
+    from adlake.plans.refresh import preview_gold
+
+    lake = layer_views.lake_with_silver(spark, small, "test-preview-gold")
+    rows = preview_gold(spark, lake.cfg).collect()
+    expected = _gold_map(gold_metrics(to_silver(log)))
+    assert len(rows) == min(20, len(expected))
+    for row in rows:
+        end, count, total = expected[(row.campaignId, row.windowStart)]
+        assert (row.windowEnd, row.clickCount) == (end, count)
+    assert not spark.catalog.tableExists(lake.cfg.gold_name)
