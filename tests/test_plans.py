@@ -87,3 +87,21 @@ def test_replay_shuffles_parsed_clicks_not_payloads(spark, small):
     replay = physical(bronze_to_silver(spark.read.parquet(f"{small}/bronze_archive.parquet")))
     exchange = replay.index("Exchange")
     assert replay.index("Generate") > exchange
+
+
+def test_hot_campaign_window_is_aggregated_exactly(spark):
+    # Made-up silver: one campaign and window hold a third of 30,000 rows, spread over 12 tasks.
+    from pyspark.sql import functions as F
+
+    rows = spark.range(30_000, numPartitions=12).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("c"), (F.col("id") % 97).cast("string"))).alias("campaignId"),
+        F.when(F.col("id") % 3 == 0, F.lit("2026-04-01 10:01:00").cast("timestamp"))
+        .otherwise(F.timestamp_seconds(F.lit(1_775_000_000) + F.col("id") * 7)).alias("clickTS"),
+        F.lit(0.5).alias("revenue"),
+    )
+    gold = gold_metrics(rows)
+    hot = gold.where(F.col("campaignId") == "hot").collect()
+    assert len(hot) == 1 and hot[0].clickCount == 10_000 and hot[0].totalRevenue == 5_000.0
+    assert gold.agg(F.sum("clickCount")).first()[0] == 30_000
+    tree = physical(gold)
+    assert "partial_count" in plan(gold) and tree.count("Exchange") == 1
