@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -59,10 +60,14 @@ def slices(sizes: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 
 def durable(frame: DataFrame) -> DataFrame:
-    """`frame`, computed once and kept in the shared checkpoint folder.
+    """`frame`, computed once and stored as a table in the shared checkpoint folder.
 
     Later steps read the stored rows, so a lost executor costs no recomputation
-    of what came before.
+    of what came before, and plans stay short however many steps follow. The
+    tables lie under ``corpus-steps`` and are of no use once the result that
+    needed them is written.
     """
-    scratch_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    spark = frame.sparkSession
+    path = f"{scratch_root(spark)}/corpus-steps/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
