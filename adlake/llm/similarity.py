@@ -37,7 +37,7 @@ _CHUNK = 1 << 14
 CELL = 512
 PREFIX_ROWS_PER_TASK = 1_000_000
 # Ids of 8 bytes each.
-BROADCAST_IDS = 5_000_000
+BROADCAST_IDS = 1_000_000
 
 
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -165,13 +165,18 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _bounded(ids: DataFrame) -> DataFrame:
+    """`ids`, marked for broadcast if there are few enough of them; otherwise joins shuffle it."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _cells(shared: DataFrame) -> DataFrame:
     """Sets to compare with each other: cell, part (0 or 1: compare across, null: all), name."""
     near = (
         shared.where("name != first")
         .groupBy("name", "first")
         .agg(F.count("*").alias("n"), F.first("size").alias("size"))
-        .where("40 * n >= size")
+        .where("16 * n >= size")
     )
     family = components(near.select(F.col("name").alias("a"), F.col("first").alias("b")))
     blocks = family.groupBy("root").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
@@ -187,7 +192,7 @@ def _cells(shared: DataFrame) -> DataFrame:
         )
     )
 
-    placed = shared.join(family, "name", "left").select("shingle", "name", "size", F.coalesce("root", "name").alias("family"))
+    placed = shared.join(_bounded(family), "name", "left").select("shingle", "name", "size", F.coalesce("root", "name").alias("family"))
     mixed = placed.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high")
     placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
     other = placed.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("name", "size", "family")])
@@ -258,9 +263,7 @@ def links(docs: DataFrame, described: DataFrame, cells: DataFrame) -> DataFrame:
     wanted = durable(
         described.join(cells.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("key").alias("key"))
     )
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").select("name", "text")
+    texts = docs.select(row_key().alias("key"), "text").join(_bounded(wanted), "key").select("name", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
