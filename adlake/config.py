@@ -87,6 +87,11 @@ class LakeConfig:
     def silver_location(self) -> str:
         return self.path("warehouse", self.namespace, self.silver_table)
 
+    @property
+    def silver_backfill_path(self) -> str:
+        """Silver rows replayed from an archive, apart from the files the stream accounts for."""
+        return self.path("silver_backfill")
+
     @property
     def gold_location(self) -> str:
         return self.path("warehouse", self.namespace, self.gold_table)

@@ -81,15 +81,17 @@ def iso_utc_text(instant: Column) -> Column:
     fraction is not zero, then ``Z``: ``2026-04-12T10:00:00.120Z``. The
     instant is formatted in UTC whatever the session zone.
     """
-    utc = F.to_utc_timestamp(instant, F.current_timezone())
-    micros = F.unix_micros(instant) % F.lit(1_000_000)
-    seconds = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
+    since_epoch = F.unix_micros(instant)
+    # A zone-less timestamp: local times that a session's zone skips or repeats cannot interfere.
+    seconds = (since_epoch.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    micros = F.pmod(since_epoch, F.lit(1_000_000))
     fraction = (
         F.when(micros == 0, F.lit(""))
-        .when(micros % 1000 == 0, F.concat(F.lit("."), F.date_format(utc, "SSS")))
-        .otherwise(F.concat(F.lit("."), F.date_format(utc, "SSSSSS")))
+        .when(micros % 1000 == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("int").cast("string"), 3, "0")))
+        .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     )
-    return F.concat(seconds, fraction, F.lit("Z"))
+    return F.concat(F.translate(F.substring(utc.cast("string"), 1, 19), " ", "T"), fraction, F.lit("Z"))
 
 
 def click_json(*fields: Column) -> Column:

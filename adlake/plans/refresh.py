@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.config import LakeConfig
+from adlake.config import LakeConfig, use_utc
 from adlake.operators import bronze_to_silver, gold_metrics
 from adlake.operators.topk import DEFAULT_ROWS, preview
-from adlake.schemas import SILVER, column_names
+from adlake.schemas import SILVER, SILVER_PARTITION, column_names
 from adlake.sources.sinks import overwrite_parquet, overwrite_table
-from adlake.sources.tables import create_gold_table, create_silver_table, read_silver
+from adlake.sources.tables import create_gold_table, read_silver
 
 
 def silver_to_gold(spark: SparkSession, cfg: LakeConfig) -> bool:
@@ -22,6 +22,7 @@ def silver_to_gold(spark: SparkSession, cfg: LakeConfig) -> bool:
     the aggregate needs are read from silver's files. Returns whether gold was
     written.
     """
+    use_utc(spark)
     silver = read_silver(spark, cfg)
     create_gold_table(spark, cfg)
     gold = gold_metrics(silver, cfg.window)
@@ -39,23 +40,15 @@ def silver_to_gold_parquet(spark: SparkSession, cfg: LakeConfig, path: str) -> N
     overwrite_parquet(gold_metrics(read_silver(spark, cfg), cfg.window), path)
 
 
-def append_silver(spark: SparkSession, cfg: LakeConfig, rows: DataFrame) -> None:
-    """Append silver rows to the silver table under their clickDate partitions.
-
-    A batch writer; the streaming ingest keeps its own commit log, so batch
-    rows go to a silver table that no stream writes, or through the log.
-    """
-    create_silver_table(spark, cfg)
-    if cfg.provider == "parquet":
-        # insertInto matches columns by position; the table lists clickDate last.
-        rows.select(*spark.table(cfg.silver_name).columns).write.insertInto(cfg.silver_name)
-    else:
-        rows.select(*column_names(SILVER)).writeTo(cfg.silver_name).append()
-
-
 def replay_bronze(spark: SparkSession, cfg: LakeConfig, bronze: DataFrame) -> None:
     """Rebuild silver from archived bronze rows with silver's own rules.
 
-    Records archived twice count once; the result is appended to silver.
+    Records archived twice count once. The rows go to a backfill of their own,
+    beside the table that the ingest stream writes, and :func:`read_silver`
+    returns both; a stream's table would hide files it did not write. Another
+    replay replaces the backfill, so replaying twice changes nothing. Replay
+    only records that the stream has not delivered: silver keeps every copy.
     """
-    append_silver(spark, cfg, bronze_to_silver(bronze))
+    use_utc(spark)
+    rows = bronze_to_silver(bronze).select(*column_names(SILVER))
+    rows.write.mode("overwrite").partitionBy(SILVER_PARTITION).parquet(cfg.silver_backfill_path)

@@ -9,7 +9,6 @@ from adlake.config import use_utc
 from adlake.operators import ingest as ingest_ops
 from adlake.plans import ingest_job
 from adlake.plans.lake import Lake
-from adlake.plans.layer_views import lake_with_log
 from adlake.schemas import CLICK_FIELDS
 from adlake.sources import tables
 from adlake.sources.sinks import AVAILABLE_NOW
@@ -60,14 +59,14 @@ def encode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records appended to a log that already holds the click topic."""
-    lake = lake_with_log(spark, tables_dir, "publish-clicks")
+    """The records appended to the log, a keyless JSON record per click."""
+    lake = Lake.fresh(spark, "publish-clicks")
     return ingest_job.publish_clicks(lake.log, _requests(spark, tables_dir))
 
 
 def ingest_click_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the ingest job appended: one per distinct, stamped request."""
-    lake = lake_with_log(spark, tables_dir, "ingest-click-requests")
+    lake = Lake.fresh(spark, "ingest-click-requests")
     return ingest_job.ingest_requests(lake.log, _requests(spark, tables_dir))
 
 

@@ -29,6 +29,8 @@ CREATE_TIME = 0
 _ROW_INDEX_BITS = 33
 
 # Hidden folder, beside the records, holding each partition's highest offset.
+# The file source otherwise passes over files a week older than the newest.
+ANY_AGE = "36500d"
 OFFSETS_FOLDER = "_offsets"
 
 
@@ -74,8 +76,10 @@ class ParquetLog:
     def read_stream(self, **options: str) -> DataFrame:
         """Every record as a stream, from the earliest file on first start.
 
+        Files count whatever their age, so restored or copied ones are read too.
         Options pass through to the file source, e.g. ``maxFilesPerTrigger``.
         """
+        options = {"maxFileAge": ANY_AGE} | options
         return self.spark.readStream.schema(ENVELOPE).options(**options).parquet(self.path)
 
     def append_records(self, records: DataFrame) -> None:

@@ -8,6 +8,7 @@ With ``iceberg`` they live in the configured Iceberg catalog.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -103,14 +104,26 @@ def table_scan(spark: SparkSession, name: str, schema: StructType | None = None)
 
 
 def read_silver(spark: SparkSession, cfg: LakeConfig) -> DataFrame:
-    """All of silver, its table defined first in case this session has not yet."""
+    """All of silver: the rows its stream wrote and those replayed from an archive.
+
+    The table is defined first in case this session has not yet, and its file
+    list is renewed, so that what other sessions wrote since is read too.
+    """
     create_silver_table(spark, cfg)
-    return table_scan(spark, cfg.silver_name, SILVER)
+    spark.catalog.refreshTable(cfg.silver_name)
+    live = table_scan(spark, cfg.silver_name, SILVER)
+    try:
+        return live.unionByName(parquet_scan_typed(spark, cfg.silver_backfill_path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return live
 
 
 def read_gold(spark: SparkSession, cfg: LakeConfig) -> DataFrame:
-    """All of gold, its table defined first in case this session has not yet."""
+    """All of gold as last written by any session, its table defined first if need be."""
     create_gold_table(spark, cfg)
+    spark.catalog.refreshTable(cfg.gold_name)
     return table_scan(spark, cfg.gold_name, GOLD)
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adlake.config import LakeConfig
+from adlake.config import LakeConfig, use_utc
 from adlake.operators import gold_metrics
 from adlake.schemas import GOLD, GOLD_KEY, column_names
+from adlake.sources.log import ANY_AGE
 from adlake.sources.sinks import with_trigger
 from adlake.sources.tables import create_silver_table
 
@@ -114,9 +115,10 @@ def silver_to_gold_stream(
     partitions apply. Returns the query and the changelog whose ``current()``
     is gold.
     """
+    use_utc(spark)
     changelog = GoldChangelog(spark, cfg.path("gold_stream"), compact_every)
     create_silver_table(spark, cfg)
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     silver = reader.table(cfg.silver_name)

@@ -8,12 +8,13 @@ touch the other. Both are stateless and append-only.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adlake.config import LakeConfig
+from adlake.config import LakeConfig, use_utc
 from adlake.operators import bronze_project, to_silver
 from adlake.schemas import SILVER_PARTITION
 from adlake.sources.log import ClickLog
@@ -51,6 +52,7 @@ def log_to_silver(
     processing-time trigger (15 seconds by default). Bad records drop only
     their own row; late clicks are kept however late.
     """
+    use_utc(spark)
     create_silver_table(spark, cfg)
     return stream_to_table(
         to_silver(click_log.read_stream(**cfg.source_options)),
@@ -125,18 +127,20 @@ class LakeStreams:
         finally:
             self.stop()
 
-    def supervise(self, max_restarts: int = 3, poll_seconds: float = 10.0) -> None:
+    def supervise(self, max_restarts: int = 3, poll_seconds: int = 10, healthy_seconds: float = 600.0) -> None:
         """Keep both streams running until they are stopped.
 
         A stream that fails is started again from its checkpoint, so it resumes
-        after its last committed micro-batch and loses or repeats nothing. After
-        ``max_restarts`` failures in all, both streams are stopped and the last
+        after its last committed micro-batch and loses or repeats nothing. Each
+        restart waits twice as long as the one before. Once the streams have run
+        for ``healthy_seconds``, earlier failures no longer count. After more than
+        ``max_restarts`` failures that do, both streams are stopped and the last
         error is raised. Returns when both streams have stopped cleanly.
         """
-        restarts = 0
+        restarts, last_failure = 0, time.monotonic()
         while True:
             try:
-                self.spark.streams.awaitAnyTermination(int(poll_seconds * 1000))
+                self.spark.streams.awaitAnyTermination(poll_seconds)
             except StreamingQueryException:
                 pass  # each failed query is found and handled below
             self.spark.streams.resetTerminated()
@@ -147,12 +151,17 @@ class LakeStreams:
             ]
             if not failed and not any(q is not None and q.isActive for q in (self.bronze, self.silver)):
                 return
+            if failed:
+                if time.monotonic() - last_failure > healthy_seconds:
+                    restarts = 0
+                last_failure = time.monotonic()
             for name, query in failed:
                 restarts += 1
                 log.error("%s stream failed (%d of %d restarts): %s", name, restarts, max_restarts, query.exception())
                 if restarts > max_restarts:
                     self.stop()
                     raise query.exception()
+                time.sleep(min(2 ** (restarts - 1), 60))
                 if name == "bronze":
                     self.bronze = log_to_bronze(self.click_log, self.cfg, self.bronze_trigger)
                 else:

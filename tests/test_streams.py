@@ -193,12 +193,12 @@ def test_gold_stream_with_snapshots_equals_batch_gold(spark, small, log):
 
 
 def test_silver_reattaches_after_a_new_session_definition(spark, small, log):
-    from adlake.plans.refresh import append_silver
     from adlake.sources.tables import create_silver_table, read_silver
 
     streamed = layer_views.lake_with_silver(spark, small, "test-reattach-stream")
     batch = Lake.fresh(spark, "test-reattach-batch")
-    append_silver(spark, batch.cfg, to_silver(log))
+    create_silver_table(spark, batch.cfg)
+    to_silver(log).select(*spark.table(batch.cfg.silver_name).columns).write.insertInto(batch.cfg.silver_name)
     for lake in (streamed, batch):
         spark.sql(f"DROP TABLE {lake.cfg.silver_name}")
         create_silver_table(spark, lake.cfg)
