@@ -27,22 +27,28 @@ LEADING_WORDS = 2
 LEAST_SURROUNDINGS = 3
 WHOLE_COPY = 0.8
 _DIGITS = b"0123456789"
+_OPEN = b"\0"
 
 
 def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - 2**63
 
 
-def templates(line: bytes, least_words: int = LEAST_WORDS) -> tuple[int, int] | None:
-    """The two templates a line falls under, or None if it has too few words."""
+def templates(line: bytes, least_words: int = LEAST_WORDS) -> list[int]:
+    """The templates a line falls under: one per half that is kept.
+
+    None if the line has too few words, and none for a half made up mostly of
+    open words, as in tables of numbers, which would fit any other such line.
+    """
     words = line.split()
     if len(words) < least_words:
-        return None
+        return []
     if len(line.translate(None, _DIGITS)) != len(line):
-        words = [b"\0" if word.translate(None, _DIGITS) != word else word for word in words]
+        words = [_OPEN if word.translate(None, _DIGITS) != word else word for word in words]
     path = [str(len(words)).encode(), *words[:LEADING_WORDS]]
-    half = (len(words) + LEADING_WORDS) // 2
-    return _hash(b" ".join([*path, b"\1", *words[LEADING_WORDS:half]])), _hash(b" ".join([*path, b"\2", *words[half:]]))
+    middle = (len(words) + LEADING_WORDS) // 2
+    halves = ((b"\1", words[LEADING_WORDS:middle]), (b"\2", words[middle:]))
+    return [_hash(b" ".join([*path, side, *half])) for side, half in halves if 2 * half.count(_OPEN) < len(half)]
 
 
 def _extremes(lines: list[int]) -> list[int]:
@@ -66,12 +72,10 @@ def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
             hashes = [_hash(line) for line in coded]
             low, low_next, high, high_next = _extremes(hashes)
             for number, (line, own) in enumerate(zip(coded, hashes, strict=True)):
-                found = templates(line, least_words)
-                if found:
-                    around = (low_next if own == low else low) ^ (high_next if own == high else high) * 3 % 2**63
-                    for template in found:
-                        for column, value in zip(columns, (key, number, len(lines[number]), template, around), strict=True):
-                            column.append(value)
+                around = (low_next if own == low else low) ^ (high_next if own == high else high) * 3 % 2**63
+                for template in templates(line, least_words):
+                    for column, value in zip(columns, (key, number, len(lines[number]), template, around), strict=True):
+                        column.append(value)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
         return pa.RecordBatch.from_arrays(arrays, ["key", "line", "size", "template", "around"])

@@ -6,7 +6,8 @@ finds the groups of documents that links connect, and misses no link:
 1. Shingles get one global order, rare ones first. Linked sets then share a
    shingle among the first quarter or so of each, their prefixes, so only
    prefixes are shuffled, and equal sets count as one.
-2. Sets that share several prefix shingles with a common partner form a family.
+2. Sets that share several prefix shingles with a common partner form a family,
+   and so do families of which one holds enough shingles of a set of the other.
    Within a family all sets are compared, in cells of bounded size. A cell
    keeps index lists from shingle to sets, ordered by size, so that lists are
    skipped up to the first set large enough. A set's overlaps are derived from
@@ -170,6 +171,24 @@ def _bounded(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def _relatives(shared: DataFrame, family: DataFrame) -> DataFrame:
+    """Links (a, b) between families of which a set shares enough prefix shingles with any members of the other.
+
+    Each shingle is counted for the least family that has it, so a family of
+    any size adds one row per set and shingle, not one per pair of sets.
+    """
+    placed = shared.join(_bounded(family), "name", "left").select("shingle", "name", "size", F.coalesce("root", "name").alias("family"))
+    least = placed.groupBy("shingle").agg(F.min("family").alias("least"))
+    return (
+        placed.join(least, "shingle")
+        .where("family != least")
+        .groupBy("name", "family", "least")
+        .agg(F.count("*").alias("n"), F.first("size").alias("size"))
+        .where("16 * n >= size")
+        .select(F.col("family").alias("a"), F.col("least").alias("b"))
+    )
+
+
 def _cells(shared: DataFrame) -> DataFrame:
     """Sets to compare with each other: cell, part (0 or 1: compare across, null: all), name."""
     near = (
@@ -178,7 +197,8 @@ def _cells(shared: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.first("size").alias("size"))
         .where("16 * n >= size")
     )
-    family = components(near.select(F.col("name").alias("a"), F.col("first").alias("b")))
+    near = durable(near.select(F.col("name").alias("a"), F.col("first").alias("b")))
+    family = components(near.union(_relatives(shared, components(near))))
     blocks = family.groupBy("root").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     within = (
