@@ -175,16 +175,17 @@ def _relatives(shared: DataFrame, family: DataFrame) -> DataFrame:
     """Links (a, b) between families of which a set shares enough prefix shingles with any members of the other.
 
     Each shingle is counted for the least family that has it, so a family of
-    any size adds one row per set and shingle, not one per pair of sets.
+    any size adds one row per set and shingle, not one per pair of sets. All sets
+    with a shingle that more than a cell's worth of sets share are related.
     """
     placed = shared.join(_bounded(family), "name", "left").select("shingle", "name", "size", F.coalesce("root", "name").alias("family"))
-    least = placed.groupBy("shingle").agg(F.min("family").alias("least"))
+    least = placed.groupBy("shingle").agg(F.min("family").alias("least"), F.count("*").alias("sets"))
     return (
         placed.join(least, "shingle")
         .where("family != least")
         .groupBy("name", "family", "least")
-        .agg(F.count("*").alias("n"), F.first("size").alias("size"))
-        .where("16 * n >= size")
+        .agg(F.count("*").alias("n"), F.first("size").alias("size"), F.max("sets").alias("sets"))
+        .where((16 * F.col("n") >= F.col("size")) | (F.col("sets") > CELL))
         .select(F.col("family").alias("a"), F.col("least").alias("b"))
     )
 
