@@ -28,6 +28,15 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def _by_partition(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows of one partition value together before they are written.
+
+    Otherwise each task of a micro-batch writes a file per value it meets.
+    Spark sizes the write tasks from the shuffled data, and splits large values.
+    """
+    return stream.hint("rebalance", *columns) if columns else stream
+
+
 def stream_to_parquet(
     stream: DataFrame,
     path: str,
@@ -37,7 +46,7 @@ def stream_to_parquet(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet directory; each input row lands exactly once."""
-    writer = stream.writeStream.format("parquet").outputMode("append")
+    writer = _by_partition(stream, partition_by).writeStream.format("parquet").outputMode("append")
     writer = writer.option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -60,7 +69,7 @@ def stream_to_table(
     For a Parquet table the partition columns are passed to the writer too, so
     files land under one directory per partition value.
     """
-    writer = stream.writeStream.queryName(query_name).outputMode("append")
+    writer = _by_partition(stream, partition_by).writeStream.queryName(query_name).outputMode("append")
     writer = writer.option("checkpointLocation", checkpoint)
     if provider != "parquet":
         writer = writer.format(provider)
