@@ -10,6 +10,7 @@ import pytest
 from adlake.operators import gold_metrics, to_silver, valid_click_filter
 from adlake.operators import topk
 from adlake.plans import archive_views, layer_views, log_views
+from adlake.sources import sinks
 from adlake.sources.tables import read_table_file
 
 
@@ -105,3 +106,39 @@ def test_hot_campaign_window_is_aggregated_exactly(spark):
     assert gold.agg(F.sum("clickCount")).first()[0] == 30_000
     tree = physical(gold)
     assert "partial_count" in plan(gold) and tree.count("Exchange") == 1
+
+
+def test_newest_rows_push_the_key_to_the_scan(spark, small):
+    silver = layer_views.lake_with_silver(spark, small, "test-plan-newest").silver()
+    assert "GreaterThanOrEqual(clickTS" in plan(topk.latest_silver(silver))
+    assert "GreaterThanOrEqual(offset" in plan(archive_views.latest_bronze(spark, small))
+
+
+def test_newest_rows_keep_ties_and_nulls(spark):
+    # Made-up offsets: a tie at the cut, and fewer offsets than rows asked for.
+    rows = [("a", 1, 5), ("a", 0, 5), ("b", 0, 5), ("a", 2, 9), ("a", 3, None)]
+    bronze = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    assert [tuple(r) for r in topk.latest_bronze(bronze, 3).collect()] == [("a", 2, 9), ("a", 0, 5), ("a", 1, 5)]
+    assert topk.latest_bronze(bronze, 5).count() == 5
+    assert topk.latest_bronze(bronze, 0).count() == 0
+
+
+def test_micro_batch_writes_few_files_per_date_and_splits_a_large_one(spark, tmp_path):
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = spark.range(400_000).selectExpr("IF(id % 10 < 8, 0, id % 10) AS day", "sha2(string(id), 256) AS payload")
+    rows.repartition(24).write.parquet(source)
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m", "spark.sql.files.maxPartitionBytes": "1m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        stream = spark.readStream.schema(rows.schema).parquet(source)
+        sinks.stream_to_parquet(
+            stream, target, str(tmp_path / "checkpoint"), trigger=sinks.AVAILABLE_NOW, partition_by=["day"]
+        ).awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = {day: len(list((tmp_path / "out" / f"day={day}").glob("*.parquet"))) for day in (0, 8, 9)}
+    assert files[0] > 1 and files[8] <= 2 and files[9] <= 2
+    assert spark.read.parquet(target).count() == 400_000
