@@ -89,13 +89,18 @@ class LakeConfig:
 
     @property
     def silver_backfill_path(self) -> str:
-        """Silver rows replayed from an archive, apart from the files the stream accounts for."""
+        """Silver rows replayed from an archive, one folder per replay, apart from the stream's files."""
         return self.path("silver_backfill")
 
     @property
     def gold_location(self) -> str:
         return self.path("warehouse", self.namespace, self.gold_table)
 
+    @property
+    def gold_versions_path(self) -> str:
+        """The versions of a Parquet gold table, one folder per refresh."""
+        return self.path("gold_versions")
+
     def checkpoint(self, name: str) -> str:
         return self.path("checkpoints", name)
 

@@ -8,6 +8,7 @@ from adlake.config import use_utc
 from adlake.operators import silver as silver_ops
 from adlake.operators import topk
 from adlake.plans.lake import Lake
+from adlake.plans.layer_views import lake_with_silver
 from adlake.plans.refresh import replay_bronze
 from adlake.sources import tables
 
@@ -52,3 +53,17 @@ def bronze_to_silver_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "bronze-to-silver-replay")
     replay_bronze(spark, lake.cfg, _archive(spark, tables_dir))
     return lake.silver()
+
+
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold over streamed and archived clicks, the archive replayed into a live lake.
+
+    The silver stream has run before the replay and resumes after it with the
+    topic's tail. A second replay adds nothing.
+    """
+    lake = lake_with_silver(spark, tables_dir, "archive-backfill")
+    replay_bronze(spark, lake.cfg, _archive(spark, tables_dir))
+    lake.deliver(tables.read_table_file(spark, tables_dir, "click_log_tail")).run_silver()
+    replay_bronze(spark, lake.cfg, _archive(spark, tables_dir))
+    lake.refresh_gold()
+    return lake.gold()

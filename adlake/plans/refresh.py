@@ -11,6 +11,7 @@ from adlake.operators.topk import DEFAULT_ROWS, preview
 from adlake.schemas import SILVER, SILVER_PARTITION, column_names
 from adlake.sources.sinks import overwrite_parquet, overwrite_table
 from adlake.sources.tables import create_gold_table, read_silver
+from adlake.sources.versions import new_version, publish
 
 
 def silver_to_gold(spark: SparkSession, cfg: LakeConfig) -> bool:
@@ -19,15 +20,20 @@ def silver_to_gold(spark: SparkSession, cfg: LakeConfig) -> bool:
     Creates the gold table if absent, reads every silver row however late, and
     replaces gold's whole content. An empty silver leaves gold as it was; a
     rerun over unchanged silver writes the same rows. Only the three columns
-    the aggregate needs are read from silver's files. Returns whether gold was
-    written.
+    the aggregate needs are read from silver's files. Readers see the old gold
+    or the new one, never a mixture, and a refresh that fails leaves the old
+    one. Returns whether gold was written.
     """
     use_utc(spark)
+    version = new_version(spark, cfg.gold_versions_path) if cfg.provider == "parquet" else None
     silver = read_silver(spark, cfg)
     create_gold_table(spark, cfg)
     gold = gold_metrics(silver, cfg.window)
     timed = silver.select("clickTS").where(F.col("clickTS").isNotNull())
-    return overwrite_table(gold, cfg.gold_name, cfg.provider, nonempty=timed)
+    written = overwrite_table(gold, cfg.gold_name, version and version.path, nonempty=timed)
+    if written and version:
+        publish(spark, version)
+    return written
 
 
 def preview_gold(spark: SparkSession, cfg: LakeConfig, n: int = DEFAULT_ROWS) -> DataFrame:
@@ -46,9 +52,12 @@ def replay_bronze(spark: SparkSession, cfg: LakeConfig, bronze: DataFrame) -> No
     Records archived twice count once. The rows go to a backfill of their own,
     beside the table that the ingest stream writes, and :func:`read_silver`
     returns both; a stream's table would hide files it did not write. Another
-    replay replaces the backfill, so replaying twice changes nothing. Replay
+    replay takes the place of the last, so replaying twice changes nothing, and
+    those who read silver meanwhile keep the one they opened. Replay
     only records that the stream has not delivered: silver keeps every copy.
     """
     use_utc(spark)
     rows = bronze_to_silver(bronze).select(*column_names(SILVER))
-    rows.write.mode("overwrite").partitionBy(SILVER_PARTITION).parquet(cfg.silver_backfill_path)
+    version = new_version(spark, cfg.silver_backfill_path)
+    rows.write.partitionBy(SILVER_PARTITION).parquet(version.path)
+    publish(spark, version)

@@ -143,6 +143,20 @@ def late_click_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold_before_and_after_tail(spark, tables_dir, "late-click-refresh").gold()
 
 
+def refresh_gold_under_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold as seen by a reader who opened it before a refresh, and by one who did after.
+
+    Neither fetches a row until the refresh is over.
+    """
+    lake = lake_with_silver(spark, tables_dir, "refresh-gold-under-readers")
+    lake.refresh_gold()
+    before = lake.gold()
+    _deliver_tail(lake, tables_dir).run_silver(AVAILABLE_NOW).refresh_gold()
+    after = lake.gold()
+    readers = [gold.select(F.lit(name).alias("reader"), "*") for name, gold in (("before", before), ("after", after))]
+    return readers[0].unionByName(readers[1])
+
+
 def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold table after a second write replaced the first."""
     return _gold_before_and_after_tail(spark, tables_dir, "overwrite-table").gold()

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from adlake.sources.tables import set_location
+
 # Trigger value for a bounded run: process what is available at start, then stop.
 AVAILABLE_NOW = "availableNow"
 
@@ -81,11 +83,14 @@ def stream_to_table(
 def overwrite_table(
     frame: DataFrame,
     table: str,
-    provider: str = "parquet",
+    location: str | None = None,
     nonempty: DataFrame | None = None,
 ) -> bool:
-    """Replace the partitions present in ``frame``; for an unpartitioned table, all of it.
+    """Replace an unpartitioned table's content, all at once for its readers.
 
+    A Parquet table takes a new folder as ``location``: the rows are written
+    there, and the table then points to it. Readers that opened the old folder
+    keep it. Without ``location`` the table's own format replaces the rows.
     An empty result replaces nothing and leaves the table as it was. Emptiness
     is checked on ``nonempty`` when given, a cheap input that is empty exactly
     when ``frame`` is, so the result is computed once. Returns whether it wrote.
@@ -93,12 +98,11 @@ def overwrite_table(
     probe = frame if nonempty is None else nonempty
     if probe.isEmpty():
         return False
-    if provider == "parquet":
-        spark: SparkSession = frame.sparkSession
-        ordered = frame.select(*spark.table(table).columns)
-        ordered.write.insertInto(table, overwrite=True)
-    else:
+    if location is None:
         frame.writeTo(table).overwritePartitions()
+    else:
+        frame.write.parquet(location)
+        set_location(frame.sparkSession, table, location)
     return True
 
 

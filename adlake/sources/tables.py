@@ -8,13 +8,13 @@ With ``iceberg`` they live in the configured Iceberg catalog.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlake.config import LakeConfig
 from adlake.schemas import BRONZE, GOLD, SILVER, SILVER_PARTITION, column_names, ddl_columns
+from adlake.sources.versions import newest_path
 
 
 def read_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,9 +88,20 @@ def _recover_partitions(spark: SparkSession, name: str) -> None:
 
 
 def create_gold_table(spark: SparkSession, cfg: LakeConfig) -> None:
-    """Create the namespace and the unpartitioned gold table if absent."""
+    """Create the namespace and the unpartitioned gold table if absent.
+
+    A Parquet table is pointed to the newest version that any session wrote.
+    """
     create_namespace(spark, cfg)
     spark.sql(gold_ddl(cfg))
+    newest = newest_path(spark, cfg.gold_versions_path) if cfg.provider == "parquet" else None
+    if newest:
+        set_location(spark, cfg.gold_name, newest)
+
+
+def set_location(spark: SparkSession, table: str, path: str) -> None:
+    """Point a Parquet table to another folder; frames opened before keep the old one."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
 
 
 def table_scan(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
@@ -112,12 +123,8 @@ def read_silver(spark: SparkSession, cfg: LakeConfig) -> DataFrame:
     create_silver_table(spark, cfg)
     spark.catalog.refreshTable(cfg.silver_name)
     live = table_scan(spark, cfg.silver_name, SILVER)
-    try:
-        return live.unionByName(parquet_scan_typed(spark, cfg.silver_backfill_path))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return live
+    backfill = newest_path(spark, cfg.silver_backfill_path)
+    return live.unionByName(parquet_scan_typed(spark, backfill)) if backfill else live
 
 
 def read_gold(spark: SparkSession, cfg: LakeConfig) -> DataFrame:

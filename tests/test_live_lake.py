@@ -3,14 +3,18 @@
 import glob
 import os
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from adlake.functions.payload import iso_utc_text
-from adlake.operators import bronze_project, to_silver
+from adlake.operators import bronze_project, bronze_to_silver, gold_metrics, to_silver
+from adlake.plans import refresh
+from adlake.plans.archive_views import archive_backfill
 from adlake.plans.lake import Lake
 from adlake.plans.refresh import replay_bronze, silver_to_gold
+from adlake.plans.stream_runs import refresh_gold_under_readers
 from adlake.sources.tables import read_gold, read_silver, read_table_file
 
 
@@ -79,3 +83,49 @@ def test_times_without_a_zone_are_utc_in_any_session(spark, log):
     foreign = Lake(other, lake.cfg, type(lake.log)(other, lake.log.path)).run_silver()
     instants = F.unix_micros("clickTS").alias("at")
     assert sorted(foreign.silver().select(instants).collect()) == sorted(to_silver(log).select(instants).collect())
+
+
+def gold_of(*silver):
+    """Clicks per campaign and five-minute window, counted without the lake's own code."""
+    counts = Counter()
+    for frame in silver:
+        for row in frame.select("campaignId", F.unix_micros("clickTS").alias("at")).collect():
+            counts[row.campaignId, row.at // 300_000_000] += 1
+    return counts
+
+
+def counted(gold):
+    rows = gold.select("campaignId", F.unix_micros("windowStart").alias("at"), "clickCount").collect()
+    found = {(row.campaignId, row.at // 300_000_000): row.clickCount for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_a_reader_keeps_the_gold_it_opened(spark, small, log):
+    tail = read_table_file(spark, small, "click_log_tail")
+    readers = refresh_gold_under_readers(spark, small)
+    assert counted(readers.where("reader = 'before'")) == gold_of(to_silver(log))
+    assert counted(readers.where("reader = 'after'")) == gold_of(to_silver(log), to_silver(tail))
+
+
+def test_a_failed_refresh_leaves_the_old_gold(spark, log, monkeypatch):
+    lake = Lake.fresh(spark, "test-failed-refresh").deliver(log).run_silver()
+    lake.refresh_gold()
+    before = counted(lake.gold())
+
+    def failing(silver, duration):
+        broken = F.when(F.col("clickCount") > 0, F.raise_error(F.lit("lost"))).cast("double")
+        return gold_metrics(silver, duration).withColumn("totalRevenue", broken)
+
+    monkeypatch.setattr(refresh, "gold_metrics", failing)
+    with pytest.raises(Exception, match="lost"):
+        lake.refresh_gold()
+    assert counted(lake.gold()) == before
+    assert counted(read_gold(spark.newSession(), lake.cfg)) == before
+
+
+def test_gold_covers_streamed_and_archived_clicks(spark, small, log):
+    archive = read_table_file(spark, small, "bronze_archive").dropDuplicates(["topic", "partition", "offset"])
+    tail = read_table_file(spark, small, "click_log_tail")
+    expected = gold_of(to_silver(log), to_silver(tail), bronze_to_silver(archive))
+    assert counted(archive_backfill(spark, small)) == expected
