@@ -8,7 +8,7 @@ from adlake.config import use_utc
 from adlake.operators import silver as silver_ops
 from adlake.operators import topk
 from adlake.plans.lake import Lake
-from adlake.plans.layer_views import lake_with_silver
+from adlake.plans.layer_views import lake_with_log
 from adlake.plans.refresh import replay_bronze
 from adlake.sources import tables
 
@@ -61,7 +61,7 @@ def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     The silver stream has run before the replay and resumes after it with the
     topic's tail. A second replay adds nothing.
     """
-    lake = lake_with_silver(spark, tables_dir, "archive-backfill")
+    lake = lake_with_log(spark, tables_dir, "archive-backfill").run_silver()
     replay_bronze(spark, lake.cfg, _archive(spark, tables_dir))
     lake.deliver(tables.read_table_file(spark, tables_dir, "click_log_tail")).run_silver()
     replay_bronze(spark, lake.cfg, _archive(spark, tables_dir))

@@ -1,8 +1,8 @@
 """Reports over silver and gold as the lake's own jobs write them.
 
-Each report builds a fresh lake, delivers the click log table to its log,
-runs the silver stream (and the gold refresh where gold is read) and returns
-a view of the stored tables.
+Each report builds a fresh lake, runs the silver stream over the click log
+where it lies (and the gold refresh where gold is read) and returns a view of
+the stored tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from adlake.operators import gold as gold_ops
 from adlake.operators import topk
 from adlake.plans.lake import Lake
 from adlake.schemas import SILVER
+from adlake.sources.log import StoredLog
 from adlake.sources.sinks import AVAILABLE_NOW
 from adlake.sources import tables
 from adlake.streaming.jobs import DEFAULT
@@ -22,16 +23,27 @@ SILVER_RANGE = ("2026-04-10", "2026-04-12")
 
 
 def lake_with_log(spark: SparkSession, tables_dir: str, label: str) -> Lake:
-    """A fresh lake whose log holds the records of ``click_log``."""
+    """A fresh lake with a log of its own that holds a copy of ``click_log``, for more records to follow."""
     lake = Lake.fresh(spark, label)
     return lake.deliver(tables.read_table_file(spark, tables_dir, "click_log"))
 
 
+def lake_over_log(spark: SparkSession, tables_dir: str, label: str) -> Lake:
+    """A fresh lake whose streams read ``click_log`` where it lies.
+
+    The file source takes a folder or a pattern, not the path of one file; the
+    pattern fits the table in either form.
+    """
+    lake = Lake.fresh(spark, label)
+    lake.log = StoredLog(spark, f"{tables_dir.rstrip('/')}/click_log.parquet*")
+    return lake
+
+
 def lake_with_silver(
     spark: SparkSession, tables_dir: str, label: str, trigger: str | None = AVAILABLE_NOW
 ) -> Lake:
     """A fresh lake whose silver holds the silver stream's rows over ``click_log``."""
-    return lake_with_log(spark, tables_dir, label).run_silver(trigger)
+    return lake_over_log(spark, tables_dir, label).run_silver(trigger)
 
 
 def log_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

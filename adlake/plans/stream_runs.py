@@ -1,8 +1,8 @@
 """Reports that run the lake's streams and refreshes and read back what they wrote.
 
-Each builds a fresh lake, delivers the click log table (and, where the report
-is about a restart or late data, the tail of the topic afterwards) and
-returns the stored result.
+Each builds a fresh lake over the click log table and returns the stored
+result. Reports about a restart or late data copy the log first, so that the
+tail of the topic can arrive in it afterwards.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adlake.config import PARTITIONED_PARQUET_TRIGGER
 from adlake.operators import to_silver
 from adlake.plans.lake import Lake
-from adlake.plans.layer_views import lake_with_log, lake_with_silver
+from adlake.plans.layer_views import lake_over_log, lake_with_log, lake_with_silver
 from adlake.plans.refresh import silver_to_gold_parquet
 from adlake.schemas import ENVELOPE, GOLD, SILVER_PARTITION
 from adlake.sources import tables
@@ -39,7 +39,7 @@ def _copy_log(lake: Lake, trigger: str | None) -> str:
 
 def log_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click topic read as a stream from its earliest record, as delivered."""
-    lake = lake_with_log(spark, tables_dir, "log-stream-source")
+    lake = lake_over_log(spark, tables_dir, "log-stream-source")
     return spark.read.schema(ENVELOPE).parquet(_copy_log(lake, AVAILABLE_NOW))
 
 
@@ -48,7 +48,7 @@ def stream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The restart reuses the checkpoint and adds no row.
     """
-    lake = lake_with_log(spark, tables_dir, "stream-to-parquet")
+    lake = lake_over_log(spark, tables_dir, "stream-to-parquet")
     _copy_log(lake, AVAILABLE_NOW)
     path = _copy_log(lake, AVAILABLE_NOW)
     return spark.read.schema(ENVELOPE).parquet(path)
@@ -56,13 +56,13 @@ def stream_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze after the archive stream, with back-to-back micro-batches, drained the log."""
-    lake = lake_with_log(spark, tables_dir, "log-to-bronze")
+    lake = lake_over_log(spark, tables_dir, "log-to-bronze")
     return lake.run_bronze(trigger=None).bronze()
 
 
 def dual_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in bronze and in silver after both streams ran together over one log."""
-    lake = lake_with_log(spark, tables_dir, "dual-stream-ingest")
+    lake = lake_over_log(spark, tables_dir, "dual-stream-ingest")
     streams = LakeStreams(spark, lake.log, lake.cfg, bronze_trigger=None, silver_trigger=DEFAULT)
     streams.start()
     if not streams.is_running():
@@ -106,14 +106,14 @@ def _partitioned_silver_dir(lake: Lake, trigger: str | None) -> str:
 
 def stream_to_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver streamed every 10 seconds to Parquet, one folder per click date."""
-    lake = lake_with_log(spark, tables_dir, "stream-to-partitioned-parquet")
+    lake = lake_over_log(spark, tables_dir, "stream-to-partitioned-parquet")
     path = _partitioned_silver_dir(lake, PARTITIONED_PARQUET_TRIGGER)
     return tables.parquet_scan_typed(spark, path)
 
 
 def parquet_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date-partitioned silver Parquet files read with the declared silver schema."""
-    lake = lake_with_log(spark, tables_dir, "parquet-scan-typed")
+    lake = lake_over_log(spark, tables_dir, "parquet-scan-typed")
     return tables.parquet_scan_typed(spark, _partitioned_silver_dir(lake, AVAILABLE_NOW))
 
 
@@ -130,7 +130,7 @@ def silver_to_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold_before_and_after_tail(spark: SparkSession, tables_dir: str, label: str) -> Lake:
-    lake = lake_with_silver(spark, tables_dir, label)
+    lake = lake_with_log(spark, tables_dir, label).run_silver()
     lake.refresh_gold()
     _deliver_tail(lake, tables_dir)
     lake.run_silver(AVAILABLE_NOW)
@@ -148,7 +148,7 @@ def refresh_gold_under_readers(spark: SparkSession, tables_dir: str) -> DataFram
 
     Neither fetches a row until the refresh is over.
     """
-    lake = lake_with_silver(spark, tables_dir, "refresh-gold-under-readers")
+    lake = lake_with_log(spark, tables_dir, "refresh-gold-under-readers").run_silver()
     lake.refresh_gold()
     before = lake.gold()
     _deliver_tail(lake, tables_dir).run_silver(AVAILABLE_NOW).refresh_gold()
@@ -164,7 +164,7 @@ def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overwrite_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A gold Parquet directory written, then replaced after the tail arrived."""
-    lake = lake_with_silver(spark, tables_dir, "overwrite-parquet")
+    lake = lake_with_log(spark, tables_dir, "overwrite-parquet").run_silver()
     path = lake.cfg.path("gold", "campaign_clicks_five_mins")
     silver_to_gold_parquet(spark, lake.cfg, path)
     _deliver_tail(lake, tables_dir)

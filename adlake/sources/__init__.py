@@ -1,6 +1,6 @@
 """Sources and sinks of the click lake: the log, catalog tables and Parquet directories."""
 
-from adlake.sources.log import ClickLog, KafkaLog, ParquetLog
+from adlake.sources.log import ClickLog, KafkaLog, ParquetLog, StoredLog
 from adlake.sources.sinks import (
     AVAILABLE_NOW,
     overwrite_parquet,
@@ -26,6 +26,7 @@ __all__ = [
     "ClickLog",
     "KafkaLog",
     "ParquetLog",
+    "StoredLog",
     "create_gold_table",
     "create_silver_table",
     "overwrite_parquet",

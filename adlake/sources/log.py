@@ -1,6 +1,6 @@
 """The click log: where posted clicks land and where both ingest streams start.
 
-Two backends share one interface:
+Two backends share one interface (`StoredLog` has its reading half alone):
 
 * `ParquetLog` keeps log records in a directory of Parquet files with the
   envelope columns of a log stream source. Streams read it with Spark's file
@@ -47,29 +47,14 @@ class ClickLog(Protocol):
     def publish(self, payloads: DataFrame, value: Column, key: Column | None = None, **kwargs): ...
 
 
-class ParquetLog:
-    """A log topic stored as Parquet files in one directory.
-
-    (topic, partition, offset) identifies a record. Appends never rewrite
-    existing files, so a stream that has already read them is not disturbed.
-
-    Beside the records, a hidden ``_offsets`` folder keeps each partition's
-    highest offset, one small row per partition and append. An append records
-    its new highest offsets there before it writes its records, so finding the
-    next free offsets reads that table, not the whole log, and a failure
-    between the two writes can leave a gap in the offsets but never reuse one.
-    One writer at a time is assumed.
-    """
+class StoredLog:
+    """Log records in Parquet files that another system writes: read where they lie, never appended to."""
 
     def __init__(self, spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC):
         self.spark = spark
         self.path = path.rstrip("/")
         self.topic = topic
 
-    @property
-    def offsets_path(self) -> str:
-        return f"{self.path}/{OFFSETS_FOLDER}"
-
     def read(self) -> DataFrame:
         """Every record as a batch DataFrame with the envelope columns."""
         return self.spark.read.schema(ENVELOPE).parquet(self.path)
@@ -83,6 +68,25 @@ class ParquetLog:
         options = {"maxFileAge": ANY_AGE} | options
         return self.spark.readStream.schema(ENVELOPE).options(**options).parquet(self.path)
 
+
+class ParquetLog(StoredLog):
+    """A log topic stored as Parquet files in one directory.
+
+    (topic, partition, offset) identifies a record. Appends never rewrite
+    existing files, so a stream that has already read them is not disturbed.
+
+    Beside the records, a hidden ``_offsets`` folder keeps each partition's
+    highest offset, one small row per partition and append. An append records
+    its new highest offsets there before it writes its records, so finding the
+    next free offsets reads that table, not the whole log, and a failure
+    between the two writes can leave a gap in the offsets but never reuse one.
+    One writer at a time is assumed.
+    """
+
+    @property
+    def offsets_path(self) -> str:
+        return f"{self.path}/{OFFSETS_FOLDER}"
+
     def append_records(self, records: DataFrame) -> None:
         """Append records that already carry their coordinates, unchanged."""
         envelope = records.select(*ENVELOPE_COLUMNS)
