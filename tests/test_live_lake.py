@@ -13,6 +13,7 @@ from adlake.operators import bronze_project, bronze_to_silver, gold_metrics, to_
 from adlake.plans import refresh
 from adlake.plans.archive_views import archive_backfill
 from adlake.plans.lake import Lake
+from adlake.plans.layer_views import lake_over_log
 from adlake.plans.refresh import replay_bronze, silver_to_gold
 from adlake.plans.stream_runs import refresh_gold_under_readers
 from adlake.sources.tables import read_gold, read_silver, read_table_file
@@ -129,3 +130,11 @@ def test_gold_covers_streamed_and_archived_clicks(spark, small, log):
     tail = read_table_file(spark, small, "click_log_tail")
     expected = gold_of(to_silver(log), to_silver(tail), bronze_to_silver(archive))
     assert counted(archive_backfill(spark, small)) == expected
+
+
+def test_a_log_is_read_in_place_as_one_file_or_a_folder(spark, small, log, tmp_path):
+    log.repartition(3).write.parquet(f"{tmp_path}/click_log.parquet")
+    for folder in (small, str(tmp_path)):
+        lake = lake_over_log(spark, folder, "test-in-place").run_bronze().run_bronze()
+        assert lake.bronze().count() == log.count()
+        assert not os.path.exists(lake.cfg.path("log"))
