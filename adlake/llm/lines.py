@@ -9,25 +9,34 @@ lets every task parse its own lines against the same tree.
 
 A template recurs if it stands in enough different surroundings, not merely in
 enough documents: copies of one document are a matter of deduplicating
-documents. For the same reason, a document made up of recurring lines almost
-wholly is left as it is.
+documents. What surrounds a line is the text of its document that far fewer
+documents share, so lines that recur together do not hide each other. A line
+without such text around it stands in a copy, and stays there. Lines of edited
+copies are known by their longest words too, as edits seldom touch all of them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm.frames import map_batches, row_key, table, unused_name
+from adlake.llm.frames import durable, map_batches, table, unused_name
 
 LEAST_WORDS = 10
 LEADING_WORDS = 2
 LEAST_SURROUNDINGS = 3
-WHOLE_COPY = 0.8
+# Surroundings needed where all of them are slight.
+MANY_SURROUNDINGS = 10
+# Shares of a document's text: the least that counts as surroundings, and what is more than slight.
+LEAST_REST, AMPLE_REST = 0.1, 0.2
 _DIGITS = b"0123456789"
 _OPEN = b"\0"
+_ANCHOR, _TEMPLATE = 0, 1
 
 
 def _hash(data: bytes) -> int:
@@ -51,73 +60,119 @@ def templates(line: bytes, least_words: int = LEAST_WORDS) -> list[int]:
     return [_hash(b" ".join([*path, side, *half])) for side, half in halves if 2 * half.count(_OPEN) < len(half)]
 
 
-def _extremes(lines: list[int]) -> list[int]:
-    """The two smallest and two largest distinct values, repeated if there are fewer."""
-    distinct = sorted(set(lines))
-    return [distinct[0], distinct[min(1, len(distinct) - 1)], distinct[-1], distinct[max(-2, -len(distinct))]]
+def anchors(line: bytes, least_words: int = LEAST_WORDS) -> list[int]:
+    """Marks that edited copies of a line share: the longest word of each half, with its neighbours."""
+    words = line.split()
+    if len(words) < least_words:
+        return []
+    sizes, middle = list(map(len, words)), len(words) // 2
+    longest = (sizes.index(max(sizes[:middle])), sizes.index(max(sizes[middle:]), middle))
+    return [_hash(b" ".join([b"\3", *words[max(at - 1, 0) : at + 2]])) for at in longest]
 
 
 def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """A row per line and template: key, line (from 0), size (code points), template, around.
+    """A row per line and mark: key (of the text), total, line (from 0), size, mark, kind.
 
-    `around` stands for the document's other lines. It is the same for most
-    lines of near copies, and differs between unrelated documents.
+    Marks are the line's templates and anchors. Sizes are in code points, total is that of all lines.
     """
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns: tuple[list, ...] = ([], [], [], [], [])
+        columns: tuple[list, ...] = ([], [], [], [], [], [])
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             lines = (text or "").split("\n")
-            coded = [line.encode("utf-8", "replace") for line in lines]
-            hashes = [_hash(line) for line in coded]
-            low, low_next, high, high_next = _extremes(hashes)
-            for number, (line, own) in enumerate(zip(coded, hashes, strict=True)):
-                around = (low_next if own == low else low) ^ (high_next if own == high else high) * 3 % 2**63
-                for template in templates(line, least_words):
-                    for column, value in zip(columns, (key, number, len(lines[number]), template, around), strict=True):
+            total = sum(map(len, lines))
+            for number, line in enumerate(lines):
+                coded = line.encode("utf-8", "replace")
+                marks = [(mark, _TEMPLATE) for mark in templates(coded, least_words)]
+                marks += [(mark, _ANCHOR) for mark in anchors(coded, least_words)]
+                for mark, kind in marks:
+                    for column, value in zip(columns, (key, total, number, len(line), mark, kind), strict=True):
                         column.append(value)
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, ["key", "total", "line", "size", "mark", "kind"])
+
+    rows = docs.select(F.xxhash64("text").alias("key"), "text")
+    return map_batches(rows, each, "key long, total int, line int, size int, mark long, kind int")
+
+
+def surrounded(key: int, total: int, marks: list[tuple[int, int, int, int, int]], least: int) -> list[tuple[int, int, int, bool]]:
+    """The templates of one text that stand in surroundings: (template, line, surroundings, whether ample).
+
+    `marks` are those that other texts share: (line, size, mark, kind, number of
+    texts). A line's surroundings are the lines that at most one in `least` of
+    the template's texts share. They are named by the text if it has enough
+    lines of its own, else by the rarest mark, which copies have in common.
+    """
+    spread: dict[int, tuple[int, int, int]] = {}
+    for line, size, mark, _, texts in marks:
+        spread[line] = max(spread.get(line, (0, 0, 0)), (texts, mark, size))
+    own = total - sum(size for _, _, size in spread.values())
+    name = key if own >= LEAST_REST * total else min(spread.values())[1]
+    shared = sorted((texts, size) for texts, _, size in spread.values())
+    reach, rest = [texts for texts, _ in shared], list(accumulate((size for _, size in shared), initial=own))
+    found = []
+    for line, _, mark, kind, texts in marks:
+        around = rest[bisect_right(reach, texts // least)]
+        if kind != _ANCHOR and around >= LEAST_REST * total:
+            found.append((mark, line, name, kind == _TEMPLATE and around >= AMPLE_REST * total))
+    return found
+
+
+def _in_surroundings(parsed: DataFrame, least: int) -> DataFrame:
+    """The rows of `surrounded` for all texts: key, template, line, around, ample."""
+    spread = parsed.select("mark", "key").distinct().groupBy("mark").agg(F.count("*").alias("texts")).where("texts > 1")
+    marks = F.collect_set(F.struct("line", "size", "mark", "kind", "texts")).alias("marks")
+    shared = parsed.join(spread, "mark").groupBy("key", "total").agg(marks)
+
+    def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for key, total, *lists in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            rows += [(key, *found) for found in surrounded(key, total, list(zip(*lists, strict=True)), least)]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_())
+        columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, ["key", "line", "size", "template", "around"])
+        return pa.RecordBatch.from_arrays(arrays, ["key", "template", "line", "around", "ample"])
 
-    rows = docs.select(row_key().alias("key"), "text")
-    return map_batches(rows, each, "key long, line int, size int, template long, around long")
+    lists = [f"marks.{name}" for name in ("line", "size", "mark", "kind", "texts")]
+    return map_batches(shared.select("key", "total", *lists), each, "key long, template long, line int, around long, ample boolean")
 
 
 def without_recurring_lines(
     docs: DataFrame,
     least_words: int = LEAST_WORDS,
     least_surroundings: int = LEAST_SURROUNDINGS,
-    whole_copy: float = WHOLE_COPY,
+    many_surroundings: int = MANY_SURROUNDINGS,
 ) -> DataFrame:
     """`docs` without the lines whose template recurs in `least_surroundings` different surroundings.
 
-    Lines of fewer than `least_words` words always stay. A document that would
-    lose `whole_copy` of its text or more stays whole. The text of changed rows
-    is rebuilt from its other lines, in order, and n_chars, if there is such a
-    column, is counted anew; all other columns stay.
+    Slight surroundings, of less than a fifth of a document's text, count only
+    if there are `many_surroundings`. Lines of fewer than `least_words` words
+    always stay, and so do lines of a document that is a copy: one with next to
+    no text but what as many others share. The text of changed rows is rebuilt
+    from its other lines, in order, and n_chars, if there is such a column, is
+    counted anew; all other columns stay.
 
-    No row is dropped. Null and empty texts stay as they are; repeated rows
-    count as one document and change alike; an empty table stays empty.
+    No row is dropped. Null and empty texts stay as they are; equal texts count
+    as one document and change alike; an empty table stays empty.
     """
-    parsed = parse(docs, least_words)
+    found = durable(_in_surroundings(durable(parse(docs, least_words)), least_surroundings))
     recurring = (
-        parsed.select("template", "around").distinct().groupBy("template").count().where(F.col("count") >= least_surroundings)
+        found.groupBy("template", "around")
+        .agg(F.max(F.col("ample").cast("int")).alias("ample"))
+        .groupBy("template")
+        .agg(F.count("*").alias("all"), F.sum("ample").alias("ample"))
+        .where((F.col("ample") >= least_surroundings) | (F.col("all") >= many_surroundings))
     )
     key = unused_name(docs, "key")
-    lines, size = f"{key}_lines", f"{key}_size"
+    lines = f"{key}_lines"
     dropped = (
-        parsed.join(recurring.select("template"), "template", "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("line", "size")).alias("found"))
-        .select(
-            F.col("key").alias(key),
-            F.col("found.line").alias(lines),
-            F.aggregate("found", F.lit(0), lambda total, line: total + line["size"]).alias(size),
-        )
+        found.join(recurring.select("template"), "template", "left_semi")
+        .groupBy(F.col("key").alias(key))
+        .agg(F.collect_set("line").alias(lines))
     )
-    marked = docs.withColumn(key, row_key()).join(dropped, key, "left")
-    changes = F.col(lines).isNotNull() & (F.col(size) < whole_copy * F.char_length("text"))
+    marked = docs.withColumn(key, F.xxhash64("text")).join(dropped, key, "left")
+    changes = F.col(lines).isNotNull()
     rest = F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains(lines, number))
     text = F.when(changes, F.array_join(rest, "\n")).otherwise(F.col("text"))
     columns = {"text": text}

@@ -15,6 +15,11 @@ def _words(number, rng):
     return [f"{rng.choice('bcdfgklmnprst')}{rng.choice('aeiou')}{rng.randrange(400)}" for _ in range(number)]
 
 
+def _plain(number, rng):
+    """Words without digits."""
+    return ["".join(rng.choices("abcdefghijklmnoprstuvwz", k=rng.randrange(2, 10))) for _ in range(number)]
+
+
 @pytest.fixture(scope="module")
 def rows():
     """Unrelated texts, edited copies around the threshold, exact copies, and odd ones."""
@@ -105,6 +110,25 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got == {i: text for i, text in enumerate(["\n".join(page) for page in own] + copies)}
 
 
+def test_lines_that_recur_together_go(spark):
+    # Made-up pages: some share a block of lines and have few of their own, one family is edited copies of one text.
+    rng = random.Random(8)
+    block = [" ".join(_plain(12, rng)) for _ in range(40)]
+    notice = " ".join(_plain(60, rng))
+    pages = [[" ".join(_plain(12, rng)) for _ in range(5)] for _ in range(20)]
+    short = [" ".join(_plain(10, rng)) for _ in range(12)]
+    story = [_plain(40, rng) for _ in range(6)]
+    texts = ["\n".join([*page[:2], *block, *page[2:]]) for page in pages] + [f"{notice}\n{line}" for line in short] + [notice]
+    copies = []
+    for number in range(12):
+        copy = [list(line) for line in story]
+        copy[number % 6][number] = f"edit{number}"
+        copies.append("\n".join(" ".join(line) for line in copy))
+    docs = spark.createDataFrame([(i, text, "s", "k") for i, text in enumerate(texts + copies)], SCHEMA)
+    got = {row.doc_id: row.text for row in lines.without_recurring_lines(docs).collect()}
+    assert got == dict(enumerate(["\n".join(page) for page in pages] + short + [notice] + copies))
+
+
 def test_licences_of_files_and_directories(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING.txt", None),
