@@ -5,7 +5,9 @@ number of words and then by their leading words. At a leaf, a template keeps
 one half of the remaining words and leaves the other half open, and any word
 with a digit is open everywhere. So lines that differ in a name, a date or a
 number fall under one template. A node of the tree is a hash of its path, which
-lets every task parse its own lines against the same tree.
+lets every task parse its own lines against the same tree. Short lines, such as
+those of menus and footers, are templates as they are. They also repeat by
+chance, so they need more surroundings.
 
 A template recurs if it stands in enough different surroundings, not merely in
 enough documents: copies of one document are a matter of deduplicating
@@ -30,13 +32,13 @@ from adlake.llm.frames import durable, map_batches, table, unused_name
 LEAST_WORDS = 10
 LEADING_WORDS = 2
 LEAST_SURROUNDINGS = 3
-# Surroundings needed where all of them are slight.
+# Surroundings needed where all of them are slight, and by short lines.
 MANY_SURROUNDINGS = 10
 # Shares of a document's text: the least that counts as surroundings, and what is more than slight.
 LEAST_REST, AMPLE_REST = 0.1, 0.2
 _DIGITS = b"0123456789"
 _OPEN = b"\0"
-_ANCHOR, _TEMPLATE = 0, 1
+_ANCHOR, _TEMPLATE, _SHORT = 0, 1, 2
 
 
 def _hash(data: bytes) -> int:
@@ -70,6 +72,17 @@ def anchors(line: bytes, least_words: int = LEAST_WORDS) -> list[int]:
     return [_hash(b" ".join([b"\3", *words[max(at - 1, 0) : at + 2]])) for at in longest]
 
 
+def short_template(line: str, least_words: int = LEAST_WORDS) -> list[int]:
+    """The template of a line with too few words for `templates`: all its words.
+
+    None for a line without letters, such as a rule, a bracket or a number.
+    """
+    words = line.encode("utf-8", "replace").split()
+    if len(words) >= least_words or not any(map(str.isalpha, line)):
+        return []
+    return [_hash(b" ".join([b"\4", *words]))]
+
+
 def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """A row per line and mark: key (of the text), total, line (from 0), size, mark, kind.
 
@@ -85,6 +98,7 @@ def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                 coded = line.encode("utf-8", "replace")
                 marks = [(mark, _TEMPLATE) for mark in templates(coded, least_words)]
                 marks += [(mark, _ANCHOR) for mark in anchors(coded, least_words)]
+                marks += [(mark, _SHORT) for mark in short_template(line, least_words)]
                 for mark, kind in marks:
                     for column, value in zip(columns, (key, total, number, len(line), mark, kind), strict=True):
                         column.append(value)
@@ -147,11 +161,11 @@ def without_recurring_lines(
     """`docs` without the lines whose template recurs in `least_surroundings` different surroundings.
 
     Slight surroundings, of less than a fifth of a document's text, count only
-    if there are `many_surroundings`. Lines of fewer than `least_words` words
-    always stay, and so do lines of a document that is a copy: one with next to
-    no text but what as many others share. The text of changed rows is rebuilt
-    from its other lines, in order, and n_chars, if there is such a column, is
-    counted anew; all other columns stay.
+    if there are `many_surroundings`, and lines of fewer than `least_words` words
+    need as many. Lines without letters stay, and so do lines of a document that
+    is a copy: one with next to no text but what as many others share. The text
+    of changed rows is rebuilt from its other lines, in order, and n_chars, if
+    there is such a column, is counted anew; all other columns stay.
 
     No row is dropped. Null and empty texts stay as they are; equal texts count
     as one document and change alike; an empty table stays empty.

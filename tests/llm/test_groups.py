@@ -129,6 +129,16 @@ def test_lines_that_recur_together_go(spark):
     assert got == dict(enumerate(["\n".join(page) for page in pages] + short + [notice] + copies))
 
 
+def test_short_lines_go_if_they_recur_often(spark):
+    rng = random.Random(9)
+    pages = [[" ".join(_plain(12, rng)) for _ in range(4)] for _ in range(15)]
+    chance = ["So it goes." if i < 5 else "" for i in range(15)]
+    texts = ["\n".join(["Home  About Contact", *page, chance[i], "---"]) for i, page in enumerate(pages)]
+    docs = spark.createDataFrame([(i, text, "s", "k") for i, text in enumerate(texts)], SCHEMA)
+    got = {row.doc_id: row.text for row in lines.without_recurring_lines(docs).collect()}
+    assert got == {i: "\n".join([*page, chance[i], "---"]) for i, page in enumerate(pages)}
+
+
 def test_licences_of_files_and_directories(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING.txt", None),
