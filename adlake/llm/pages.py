@@ -15,6 +15,7 @@ import re
 from collections import deque
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,11 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _ENDS = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "option": "option"}
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<silent>%s)\b(?:[^<>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<silent>%s)(?=[\s/>])(?:[^<>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""" % "|".join(_SILENT.split()),
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(?:class|id|(role))\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -56,6 +57,8 @@ _NAME_LEANING = dict.fromkeys("article content entry main post story".split(), 2
     "toolbar widget contentinfo complementary dialog".split(),
     -12.0,
 )
+# What follows these in a name is a part of the page's layout, not what the element holds.
+_LAYOUT = frozenset("has no with without".split())
 _NEIGHBOUR = 1.5
 
 
@@ -83,14 +86,28 @@ class Block:
         return self.leaning + min(words / 12, 2.5) - 1.0 + sentence - 4.0 * links
 
 
+def _named(names: list[str]) -> float:
+    """What an element's classes and id say; a layout name beside one of content costs nothing."""
+    leanings = []
+    for name in names:
+        words = takewhile(lambda word: word not in _LAYOUT, map(str.lower, _WORDS.findall(name)))
+        leanings.append(min((_NAME_LEANING[word] for word in words if word in _NAME_LEANING), default=0.0))
+    least, most = min(leanings, default=0.0), max(leanings, default=0.0)
+    return most if least >= 0 else 0.0 if most > 0 else least
+
+
 def _element(name: str, attributes: str, around: _Element) -> _Element:
     leaning = _TAG_LEANING.get(name, 0.0)
     if attributes and name not in ("html", "body"):
         if _HIDDEN.search(attributes):
             leaning = -12.0
-        for values in _NAMES.findall(attributes):
-            hints = [_NAME_LEANING[word] for word in map(str.lower, _WORDS.findall("".join(values))) if word in _NAME_LEANING]
-            leaning += min(hints, default=0.0)
+        names = []
+        for role, *values in _NAMES.findall(attributes):
+            if role:
+                leaning += _named(values)
+            else:
+                names += "".join(values).split()
+        leaning += _named(names)
     return _Element(name, around.depth + 1, around.leaning + leaning)
 
 
