@@ -1,8 +1,10 @@
 """Licences of files: from their own headers, or inherited from a directory above.
 
-Every line that mentions licensing is compared with short notices of known
-licences, as sparse TF-IDF vectors, by cosine. The best match above a threshold
-is the file's own licence. A file without one takes the licence of the nearest
+Every line that mentions licensing is compared with notices, titles and SPDX
+tags of known licences, as sparse TF-IDF vectors, by cosine: alone and joined
+with the lines around it, as headers and titles run over several lines. The best
+match above a threshold is the file's own licence; a notice with a version only
+matches text that states the version. A file without one takes the licence of the nearest
 directory above it that holds a licence file (LICENSE, COPYING and the like).
 """
 
@@ -20,10 +22,22 @@ from adlake.llm.frames import durable, map_batches
 
 LEAST_COSINE = 0.6
 
+
+def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
+    """Notice, title and header of a GNU licence."""
+    return (
+        f"Licensed under the GNU {name} Public License, version {version}",
+        f"GNU {name} Public License Version {version}, {date}",
+        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+    )
+
+
 # Notices by which authors state each licence, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004",
         "you may not use this file except in compliance with the License",
     ),
     "MIT": (
@@ -34,31 +48,54 @@ NOTICES = {
         "Licensed under the 3-Clause BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ),
-    "GPL-2.0": ("Licensed under the GNU General Public License, version 2",),
-    "GPL-3.0": ("Licensed under the GNU General Public License, version 3",),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": (
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal",),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal", "Creative Commons Legal Code CC0 1.0 Universal"),
 }
 
 _CUE = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|public domain|creative commons", re.IGNORECASE)
-_TERM = re.compile(r"[a-z]+[a-z0-9-]*|[0-9]+(?:\.[0-9]+)*")
+_TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_SPDX = ("SPDX-License-Identifier: {}", "SPDX-License-Identifier: {}-only", "SPDX-License-Identifier: {}-or-later")
+# Lines that are joined at most.
+_BLOCK = 4
 LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright)([._-].*)?$"
 
 
+def _terms(text: str) -> Counter:
+    """Words and numbers of a text; 2.0 is the same as 2, and identifiers fall into their parts."""
+    return Counter(term.removesuffix(".0") for term in _TERM.findall(text.lower()))
+
+
+def _passages(text: str) -> set[str]:
+    """Lines that mention licensing, alone and joined with lines around them."""
+    lines = [line for line in text.split("\n") if line.strip()]
+    starts = {start for i, line in enumerate(lines) if _CUE.search(line) for start in (i - 1, i) if start >= 0}
+    joined = {" ".join(lines[start : start + size]) for start in starts for size in range(1, _BLOCK + 1)}
+    return {passage for passage in joined if _CUE.search(passage)}
+
+
 class Notices:
     """TF-IDF vectors of licence notices; a term's weight falls with the notices that hold it."""
 
     def __init__(self, notices: dict[str, tuple[str, ...]]):
-        texts = [(licence, Counter(_TERM.findall(text.lower()))) for licence, lines in notices.items() for text in lines]
+        tags = {licence: tuple(tag.format(licence) for tag in _SPDX) for licence in notices}
+        texts = [(licence, _terms(text)) for licence, lines in notices.items() for text in lines + tags[licence]]
         spread = Counter(term for _, terms in texts for term in terms)
         self._weight = {term: 1 + math.log((1 + len(texts)) / (1 + n)) for term, n in spread.items()}
         self._unknown = 1 + math.log(1 + len(texts))
-        self._vectors = [(licence, self._unit(terms)) for licence, terms in texts]
+        self._vectors = [(licence, self._unit(terms), {term for term in terms if term[0].isdigit()}) for licence, terms in texts]
 
     def _unit(self, terms: Counter) -> dict[str, float]:
         vector = {term: n * self._weight.get(term, self._unknown) for term, n in terms.items()}
@@ -67,14 +104,21 @@ class Notices:
 
     def best(self, text: str) -> tuple[float, str]:
         """The highest cosine of any notice with `text`, and its licence; ties go to the later name."""
-        vector = self._unit(Counter(_TERM.findall(text.lower())))
-        return max((sum(w * vector.get(term, 0.0) for term, w in known.items()), licence) for licence, known in self._vectors)
+        vector = self._unit(_terms(text))
+        return max(
+            (
+                (sum(w * vector.get(term, 0.0) for term, w in known.items()), licence)
+                for licence, known, numbers in self._vectors
+                if numbers <= vector.keys()
+            ),
+            default=(0.0, ""),
+        )
 
     def of_text(self, text: str, least: float) -> tuple[str | None, float | None]:
-        """The licence that a line of `text` states best, or nothing."""
+        """The licence that a passage of `text` states best, or nothing."""
         if not _CUE.search(text):
             return None, None
-        cosine, licence = max((self.best(line) for line in text.split("\n") if _CUE.search(line)), default=(0.0, ""))
+        cosine, licence = max(map(self.best, _passages(text)), default=(0.0, ""))
         return (licence, cosine) if cosine >= least else (None, None)
 
 

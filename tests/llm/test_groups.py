@@ -139,6 +139,22 @@ def test_short_lines_go_if_they_recur_often(spark):
     assert got == {i: "\n".join([*page, chance[i], "---"]) for i, page in enumerate(pages)}
 
 
+def test_licences_of_headers_and_titles():
+    known = licences.Notices(licences.NOTICES)
+    gnu = "GNU GENERAL PUBLIC LICENSE\n   Version {}\n\n Copyright (C) Free Software Foundation, Inc."
+    header = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""
+    for text, licence in {
+        "// SPDX-License-Identifier: MIT\ncode": "MIT", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0", "SPDX-License-Identifier: Zlib": None,
+        gnu.format("2, June 1991"): "GPL-2.0", gnu.format("3, 29 June 2007"): "GPL-3.0", header: "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE": None, "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }.items():
+        assert known.of_text(text, licences.LEAST_COSINE)[0] == licence, text
+
+
 def test_licences_of_files_and_directories(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING.txt", None),
