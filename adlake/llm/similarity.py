@@ -321,14 +321,15 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """Groups of `docs` (doc_id, text) that links connect: doc_id, key, n_shingles, component_id.
+    """Groups of `docs` (doc_id, text) that links connect: doc_id, key, n_shingles, component_id, first_key.
 
     `component_id` is the smallest doc_id that a document reaches over links, its
     own included. A text with fewer than five words has its whole word sequence
     as its only shingle. A null text, and one without words, has no shingles and
     is linked with nothing. Each row gives one row, repeats included; null ids
     never name a group unless it has no other; an empty table gives an empty
-    result; other columns are ignored. `key` identifies the row's id and text.
+    result; other columns are ignored. `key` identifies the row's id and text,
+    and `first_key` is the least key among the group's rows of the smallest id.
     """
     described = durable(describe(docs))
     hits = described.where("chunk is not null").select("chunk", F.posexplode("hits").alias("at", "n"))
@@ -345,23 +346,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     grouped = described.join(roots, "name", "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("root", "name"))
     )
-    least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    least = grouped.where("group is not null").groupBy("group").agg(first)
     return grouped.join(least, "group", "left").select(
-        "doc_id", "key", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id",
+        "key",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("first.key", "key").alias("first_key"),
     )
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` with one document kept of every group of similar ones: the smallest doc_id.
+    """The rows of `docs` with one row kept of every group of similar ones: one with the smallest doc_id.
 
-    All columns stay as they are. Texts without words are all kept, and so
-    are rows that share the smallest id of a group.
+    All columns stay as they are. Texts without words are all kept. Of rows that
+    repeat both id and text, any one stays.
     """
     key = unused_name(docs, "key")
-    groups = similar_documents(docs)
-    dropped = groups.where("n_shingles > 0 and not (doc_id <=> component_id)").select(F.col("key").alias(key)).distinct()
-    kept = docs.withColumn(key, row_key()).join(dropped, key, "left_anti")
-    return kept.select(*docs.columns)
+    rows = similar_documents(docs).where("n_shingles > 0").groupBy(F.col("key").alias(key), (F.col("key") == F.col("first_key")).alias("first"))
+    leaving = durable(rows.agg(F.count("*").alias("n")).where("n > 1 or not first"))
+    keyed = docs.withColumn(key, row_key())
+    repeated = keyed.join(leaving.where("first").select(key), key, "left_semi").dropDuplicates([key])
+    return keyed.join(leaving.select(key), key, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,16 @@ def test_similar_documents_against_all_pairs(spark, rows, monkeypatch):
     assert similarity.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_a_table_delivered_twice(spark):
+    rng = random.Random(7)
+    texts = [" ".join(_words(30, rng)) for _ in range(4)]
+    ids = [1, 2, None, None]
+    rows = [(i, text, source, "k") for source in "ab" for i, text in zip(ids, texts, strict=True)]
+    rows += [(1, texts[0] + " end", "c", "k"), (5, "", "a", "k"), (5, "", "b", "k")]
+    kept = similarity.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter(row.doc_id for row in kept) == {1: 1, 2: 1, None: 2, 5: 2}
+
+
 def test_contamination_against_a_scan(spark):
     rng = random.Random(5)
     items = [(i, " ".join(_words(size, rng))) for i, size in enumerate((30, 13, 20, 6, 1))] + [(9, None), (8, "..."), (None, "solo")]
