@@ -5,7 +5,8 @@ and long hexadecimal strings. Beyond those, every long run of key characters is
 a candidate. A window slides over it while the counts of its characters are
 kept up to date, so the Shannon entropy of each window costs two updates. The
 entropy needed depends on the candidate's character class. Strings on the allow
-list (well-known digests, alphabets, identifiers such as UUIDs) are no finds.
+list (well-known digests, alphabets, identifiers such as UUIDs) are no finds;
+they are cut out, and what stands before and after them is a candidate itself.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class EntropyRule:
 # Strings that look random but are public by nature.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
-    r"(?i)0123456789abcdef|abcdefghijklmnopqrstuvwxyz",  # alphabets
+    r"(?i)(0123456789)?abcdefghijklmnopqrstuvwxyz(0123456789)?|0123456789abcdef",  # alphabets
     r"d41d8cd98f00b204e9800998ecf8427e|da39a3ee5e6b4b0d3255bfef95601890afd80709",  # digests of nothing
     r"e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855",
     r"(?i)example|placeholder|changeme|your[_-]?(api|secret|token)",  # fillers of documentation
@@ -90,8 +91,10 @@ def find_secrets(text: str, rule: EntropyRule, allowed: re.Pattern) -> tuple[lis
     known += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     found = []
     for m in _CANDIDATE.finditer(text):
-        if not allowed.search(m[0]):
-            found += [(m.start() + start, 3, m.start() + end) for start, end in random_spans(m[0], rule)]
+        at = m.start()
+        for start, end in [*(known.span() for known in allowed.finditer(text, m.start(), m.end())), (m.end(), m.end())]:
+            found += [(at + first, 3, at + last) for first, last in random_spans(text[at:start], rule)]
+            at = end
     return sorted(known), found
 
 
