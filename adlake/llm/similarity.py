@@ -246,8 +246,12 @@ def linked(sets: list[np.ndarray], parts: list[int | None]) -> list[tuple[int, i
     rows = np.argsort(codes, kind="stable")  # each shingle's list is in order of set size
     lists, begins = owner[rows], np.concatenate(([0], np.cumsum(np.bincount(codes))))
 
-    def overlaps(shingles: np.ndarray) -> np.ndarray:
-        starts, counts = begins[shingles], begins[shingles + 1] - begins[shingles]
+    places = codes[rows] * len(order) + lists
+
+    def overlaps(shingles: np.ndarray, least: int) -> np.ndarray:
+        """How many of `shingles` each set after `least` holds; smaller sets are skipped."""
+        starts = np.searchsorted(places, shingles * len(order) + least, side="right")
+        counts = begins[shingles + 1] - starts
         at = np.repeat(starts - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
         return np.bincount(lists[at], minlength=len(order))
 
@@ -264,9 +268,9 @@ def linked(sets: list[np.ndarray], parts: list[int | None]) -> list[tuple[int, i
         gone = np.setdiff1d(before, shingles, assume_unique=True)
         come = np.setdiff1d(shingles, before, assume_unique=True)
         if len(gone) + len(come) < len(shingles):
-            common = common + (overlaps(come) if len(come) else 0) - (overlaps(gone) if len(gone) else 0)
+            common = common + (overlaps(come, i) if len(come) else 0) - (overlaps(gone, i) if len(gone) else 0)
         else:
-            common = overlaps(shingles)
+            common = overlaps(shingles, i)
         before = shingles
         enough = WHOLE * common >= PART * (sizes + sizes[i] - common)
         enough[: i + 1] = False
