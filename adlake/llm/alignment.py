@@ -2,7 +2,9 @@
 
 Both tokenizers cut the same bytes, so tokens are linked where their byte ranges
 overlap. Each link is one stretch between neighbouring cuts of either tokenizer,
-which makes all links of a batch the result of one sorted union of cuts.
+which makes all links of a batch the result of one sorted union of cuts. Both
+always cut before the white space after a word. So each task aligns a word, with the space before
+it, once, and puts texts together from their words.
 
 Pairs of ids are counted corpus-wide without sending a pair twice through a
 shuffle: the distinct pairs get a minimal perfect hash, which numbers them from
@@ -16,9 +18,11 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,44 +40,88 @@ PIECE_FILE = "piece_bpe_32k.model"
 BLOCK_PAIRS = 2_000_000
 # A pair is the first tokenizer's id times this, plus the second's.
 _SECOND_IDS = 1 << 24
+# Size of the texts that are put together at once.
+_TEXT_BYTES = 1 << 21
+# Different words after which a task starts a new table of aligned words, which bounds what it holds.
+TABLE_WORDS = 150_000
 # Slots of a count vector that travel together, and vectors that one task adds up.
 _SLICE = 1 << 16
 _FAN_IN = 32
 
 
+# Words with the white space before them. A text with other white space is cut more carefully, and never before that.
+_WORD = re.compile(r"[ \t\n]+[^ \t\n]+|[ \t\n]+")
+_OTHER_SPACE = re.compile(r"[^\S \t\n]")
+_BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\n])")
+_OVER_SPACE = re.compile(r"[^▁\s]▁|[\t\n]")
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a space and `text`, white space included; none for an empty text."""
+    if not text:
+        return []
+    return _BEFORE_SPACE.split(" " + text) if _OTHER_SPACE.search(text) else _WORD.findall(" " + text)
+
+
 class PairTokenizers:
-    """Token ids of texts under a byte-level BPE file and a sentence-piece model, with each token's bytes."""
+    """Token ids of words under a byte-level BPE file and a sentence-piece model, with each token's bytes."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         words = encoder(byte_level)
         self._encode = words.encode
         size = max(words.ranks.values()) + 1
-        self.first = [b""] * size
+        self._first = [b""] * size
         for data, rank in words.ranks.items():
-            self.first[rank] = data
+            self._first[rank] = data
         self._model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         ids = range(self._model.get_piece_size())
         named = [self._model.id_to_piece(i) for i in ids]
-        self.second = [
+        if any(map(_OVER_SPACE.search, named)):
+            raise ValueError("the piece model has pieces that reach over white space")
+        self._space = self._model.piece_to_id("▁")
+        self._second = [
             bytes([int(name[3:-1], 16)]) if self._model.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in zip(ids, named, strict=True)
         ]
-        self.sizes = [np.array([len(data) for data in tokens], np.int64) for tokens in (self.first, self.second)]
+        self.sizes = [np.array([len(data) for data in tokens], np.int64) for tokens in (self._first, self._second)]
         # Each id as text with what follows it: inside its side of a group, or at the side's end.
         self.names = np.array([f"{i}," for i in range(size)] + [f"{i}|" for i in range(size)], dtype=object)
         self.second_names = np.array([f"{i}," for i in ids] + [f"{i};" for i in ids], dtype=object)
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of both tokenizers for a space and `text`; none if either loses a byte."""
-        if not text:
-            return [], []
-        try:
-            whole = b" " + text.encode()
-        except UnicodeEncodeError:
-            return [], []
-        first, second = self._encode(" " + text), self._model.encode(text, num_threads=1)
-        same = b"".join(map(self.first.__getitem__, first)) == whole == b"".join(map(self.second.__getitem__, second))
-        return (first, second) if same else ([], [])
+    def _cut(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray, bool]:
+        """Ids of both tokenizers for all words, the tokens of each word, and whether no byte is lost.
+
+        Words that end in white space come last.
+        """
+        closed = next((i for i, word in enumerate(words) if word[-1].isspace()), len(words))
+        first = self._encode("".join(words[:closed]))
+        for word in words[closed:]:
+            first += self._encode(word)
+        # The model adds a space itself, which stays apart from other white space; only an empty text gets none.
+        second = self._model.encode([word.removeprefix(" ") for word in words], num_threads=1)
+        for i, word in enumerate(words):
+            if word[0] != " " and second[i][:1] == [self._space]:
+                second[i] = second[i][1:]
+            elif word == " ":
+                second[i] = [self._space]
+        counts = np.fromiter(map(len, second), np.int64, len(words))
+        second = list(chain.from_iterable(second))
+        data = [word.encode("utf-8", "replace") for word in words]
+        joined = b"".join(data)
+        same = joined == b"".join(map(self._first.__getitem__, first)) == b"".join(map(self._second.__getitem__, second))
+        ids = [np.array(first, np.int64), np.array(second, np.int64)]
+        ends = np.searchsorted(np.cumsum(self.sizes[0][ids[0]]), np.cumsum([len(word) for word in data]), side="right")
+        return ids, np.stack((np.diff(ends, prepend=0), counts)), same
+
+    def tokens(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Ids of both tokenizers for all words, and the tokens of each word; none where either loses a byte."""
+        ids, counts, same = self._cut(words)
+        if not same:
+            kept = [i for i, word in enumerate(words) if self._cut([word])[2]]
+            ids, some, _ = self._cut([words[i] for i in kept])
+            counts = np.zeros((2, len(words)), np.int64)
+            counts[:, kept] = some
+        return ids, counts
 
 
 @lru_cache(maxsize=1)
@@ -83,53 +131,64 @@ def _tokenizers(byte_level: str, pieces: bytes) -> PairTokenizers:
 
 @dataclass
 class Aligned:
-    """Aligned texts: token counts and shared cuts per text, and the pairs that are linked."""
+    """Aligned words: tokens of both kinds, groups and links per word; linked pairs and their words; groups as text."""
 
-    first: np.ndarray
-    second: np.ndarray
-    groups: np.ndarray
-    links: np.ndarray
+    figures: np.ndarray
     pairs: np.ndarray
     owner: np.ndarray
-    digests: list[str]
+    names: list[str]
 
 
-def align(texts: list[str | None], using: PairTokenizers, named: bool = True) -> Aligned:
-    """Align both tokenizers over `texts`; `named` also makes digests of the groups."""
-    found = [using.tokens(text) for text in texts]
-    n = len(texts)
-    ids = [np.fromiter((i for both in found for i in both[side]), np.int64) for side in (0, 1)]
-    counts = [np.fromiter((len(both[side]) for both in found), np.int64, n) for side in (0, 1)]
+def align(words: list[str], using: PairTokenizers, named: bool) -> Aligned:
+    """Align both tokenizers over `words`, of which those that end in white space come last."""
+    ids, counts = using.tokens(words)
     ends = [np.cumsum(sizes[tokens]) for sizes, tokens in zip(using.sizes, ids, strict=True)]
-    cuts = np.union1d(*ends)
-    at = [np.searchsorted(side, cuts) for side in ends]
+    cut = np.zeros((2, ends[0][-1] + 1 if len(ends[0]) else 1), bool)
+    cut[0, ends[0]] = cut[1, ends[1]] = True
+    cuts, shared = np.flatnonzero(cut.any(axis=0)), np.flatnonzero(cut.all(axis=0))
+    at = [(np.cumsum(side) - side)[cuts] for side in cut]
     pairs = ids[0][at[0]] * _SECOND_IDS + ids[1][at[1]]
-    owner = np.repeat(np.arange(n), counts[0])[at[0]]
-    shared = np.intersect1d(*ends, assume_unique=True)
-    # A text's last cut is always shared, so groups never reach into the next text.
-    groups = np.bincount(owner[np.searchsorted(cuts, shared)], minlength=n)
-    digests = _digests(using, ids, ends, shared, groups) if named else []
-    return Aligned(*counts, groups, np.bincount(owner, minlength=n), pairs, owner, digests)
+    owner = np.repeat(np.arange(len(words)), counts[0])[at[0]]
+    # A word's last cut is always shared, so groups never reach into the next word.
+    groups = np.bincount(owner[cut.all(axis=0)[cuts]], minlength=len(words))
+    figures = np.stack((*counts, groups, np.bincount(owner, minlength=len(words))), axis=1)
+    return Aligned(figures, pairs, owner, _names(using, ids, ends, shared, groups) if named else [])
 
 
-def _digests(using: PairTokenizers, ids: list[np.ndarray], ends: list[np.ndarray], shared: np.ndarray, groups: np.ndarray) -> list[str]:
-    """SHA-256 of each text's groups written as ``a1,a2|b1;a3|b2,b3``; empty for a text without tokens."""
+def _names(using: PairTokenizers, ids: list[np.ndarray], ends: list[np.ndarray], shared: np.ndarray, groups: np.ndarray) -> list[str]:
+    """Each word's groups written as ``a1,a2|b1;a3|b2,b3;``."""
     group = [np.searchsorted(shared, side) for side in ends]
     last = [shared[g] == side if len(shared) else g for g, side in zip(group, ends, strict=True)]
     written = [names[side + done * (len(names) // 2)] for names, side, done in zip((using.names, using.second_names), ids, last, strict=True)]
     order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
     texts = np.concatenate(written)[order].tolist()
-    upto = np.cumsum(np.bincount(np.concatenate(group), minlength=len(shared)))
-    digests, start, done = [], 0, 0
-    for n in groups.tolist():
-        if not n:
-            digests.append("")
-            continue
-        done += n
-        end = int(upto[done - 1])
-        digests.append(hashlib.sha256("".join(texts[start:end])[:-1].encode()).hexdigest())
-        start = end
-    return digests
+    tokens = np.concatenate(([0], np.cumsum(np.bincount(np.concatenate(group), minlength=len(shared)))))
+    bounds = tokens[np.concatenate(([0], np.cumsum(groups)))].tolist()
+    return ["".join(texts[start:end]) for start, end in zip(bounds, bounds[1:], strict=False)]
+
+
+class WordTable:
+    """The words that a task has met, each aligned once and numbered."""
+
+    def __init__(self, using: PairTokenizers, named: bool = False):
+        self._using, self._named = using, named
+        self.numbers: dict[str, int] = {}
+        self.lossy: set[str] = set()
+
+    def add(self, words: Iterable[str]) -> Aligned:
+        """Align the words that are not here yet; returns these alone."""
+        new = sorted(set(words).difference(self.numbers), key=lambda word: word[-1].isspace())
+        found = align(new, self._using, self._named)
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+        self.lossy.update(word for word, n in zip(new, found.figures[:, 0].tolist(), strict=True) if not n)
+        return found
+
+    def rows(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of every word, and the position of its text; texts with a lossy word have none."""
+        if self.lossy:
+            texts = [words if self.lossy.isdisjoint(words) else [] for words in texts]
+        rows = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64)
+        return rows, np.repeat(np.arange(len(texts)), [len(words) for words in texts])
 
 
 class PerfectHash:
@@ -191,32 +250,40 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
 
 
-def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate(pairs), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
-
-
 def task_pairs(docs: DataFrame, tokenizers) -> DataFrame:
-    """First pass: the pairs linked in each task's texts, each once per task with its links (pair, n)."""
+    """First pass: the pairs linked in each task's texts, with their links (pair, n).
+
+    A task reports a pair once for every `TABLE_WORDS` different words it meets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         using = _tokenizers(*tokenizers.value)
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        known, parts, uses = WordTable(using), [], np.zeros(0, np.int64)
         for batch in batches:
             texts = batch.column(2).to_pylist()
-            for start, end in slices([len(text or "") for text in texts]):
-                some, n = np.unique(align(texts[start:end], using, named=False).pairs, return_counts=True)
-                keys, counts = _merged([keys, some], [counts, n])
-                if len(keys) > BLOCK_PAIRS:
-                    yield _pair_rows(keys, counts)
-                    keys, counts = keys[:0], counts[:0]
-        yield _pair_rows(keys, counts)
+            for start, end in slices([len(text or "") for text in texts], _TEXT_BYTES):
+                words = [words_of(text) for text in texts[start:end]]
+                first = len(known.numbers)
+                found = known.add(chain.from_iterable(words))
+                parts.append((found.pairs, found.owner + first))
+                now = np.bincount(known.rows(words)[0], minlength=len(known.numbers))
+                now[: len(uses)] += uses
+                uses = now
+                if len(uses) > TABLE_WORDS:
+                    yield _pair_rows(parts, uses)
+                    known, parts, uses = WordTable(using), [], np.zeros(0, np.int64)
+        if parts:
+            yield _pair_rows(parts, uses)
 
     return _texts(docs).mapInArrow(run, "pair long, n long")
 
 
-def _pair_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["pair", "n"])
+def _pair_rows(parts: list[tuple[np.ndarray, np.ndarray]], uses: np.ndarray) -> pa.RecordBatch:
+    pairs, words = (np.concatenate(column) for column in zip(*parts, strict=True))
+    keys, at = np.unique(pairs, return_inverse=True)
+    counts = np.zeros(len(keys), np.int64)
+    np.add.at(counts, at, uses[words])
+    return pa.RecordBatch.from_arrays([pa.array(keys[counts > 0]), pa.array(counts[counts > 0])], ["pair", "n"])
 
 
 def _tree_sum(vectors: DataFrame, tasks: int) -> np.ndarray:
@@ -267,6 +334,15 @@ def _count(pairs: DataFrame, keys: np.ndarray) -> PairCounts:
     return known
 
 
+def _sums(found: Aligned, counted: PairCounts, highest: np.ndarray) -> np.ndarray:
+    """Per word, the links whose pair is the commonest of its second id, and the counts of all its links."""
+    slot, own = counted.slots(found.pairs)
+    counts, sums = counted.counts[slot], np.zeros((len(found.figures), 2), np.int64)
+    best = counts == highest[found.pairs[own] % _SECOND_IDS]
+    np.add.at(sums, found.owner[own], np.stack((best, counts), axis=1))
+    return sums
+
+
 _COLUMNS = "doc_id key n_a n_b n_groups n_links n_best count_sum groups_sha256".split()
 
 
@@ -277,19 +353,29 @@ def _looked_up(docs: DataFrame, tokenizers, block, highest) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        using, known = _tokenizers(*tokenizers.value), block.value
+        using, counted = _tokenizers(*tokenizers.value), block.value
+        known, figures, names = WordTable(using, named=True), np.zeros((0, 6), np.int64), []
         for batch in batches:
             texts = batch.column(2).to_pylist()
-            for start, end in slices([len(text or "") for text in texts]):
-                found = align(texts[start:end], using)
-                slot, own = known.slots(found.pairs)
-                owner, counts = found.owner[own], known.counts[slot]
-                best = counts == highest.value[found.pairs[own] % _SECOND_IDS]
-                sums, n = np.zeros(end - start, np.int64), end - start
-                np.add.at(sums, owner, counts)
-                numbers = [found.first, found.second, found.groups, found.links, np.bincount(owner[best], minlength=n), sums]
-                keys = [column.slice(start, n) for column in batch.columns[:2]]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, numbers), pa.array(found.digests, pa.string())], _COLUMNS)
+            for start, end in slices([len(text or "") for text in texts], _TEXT_BYTES):
+                if len(names) > TABLE_WORDS:
+                    known, figures, names = WordTable(using, named=True), figures[:0], []
+                words = [words_of(text) for text in texts[start:end]]
+                found = known.add(chain.from_iterable(words))
+                figures = np.concatenate((figures, np.column_stack((found.figures, _sums(found, counted, highest.value)))))
+                names += found.names
+                rows, owner = known.rows(words)
+                totals = np.zeros((end - start, 6), np.int64)
+                filled = np.flatnonzero(np.diff(owner, prepend=-1))
+                if len(rows):
+                    totals[owner[filled]] = np.add.reduceat(figures[rows], filled)
+                digests, at, bounds = [""] * (end - start), rows.tolist(), [*filled.tolist(), len(rows)]
+                for text, first, last in zip(owner[filled].tolist(), bounds, bounds[1:], strict=False):
+                    written = "".join(map(names.__getitem__, at[first:last]))
+                    digests[text] = hashlib.sha256(written[:-1].encode()).hexdigest()
+                keys = [column.slice(start, end - start) for column in batch.columns[:2]]
+                columns = [*keys, *(pa.array(np.ascontiguousarray(column)) for column in totals.T), pa.array(digests, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, _COLUMNS)
 
     schema = ", ".join(f"{name} {'string' if name == 'groups_sha256' else 'long'}" for name in _COLUMNS)
     return _texts(docs).mapInArrow(run, schema)

@@ -14,6 +14,7 @@ from adlake.llm.tokens import tokenizer_path
 TEXTS = [
     None, "", " ", "one", "The cat's whiskers, unbelievably  long\n\nand 12345 thin", "<|endoftext|> is <s>text</s> here", "Ünï çödé ½ 字 🙂",
     "lower ▁ block", "tab\tand\r\nlines\n", "word " * 700, "same text here", "same text here", "x" * 3000, " lead", "tail ", "\x00 zero", "<0x41>",
+    "run();\r\n}\r\n  end;\r x", "wide　 space\u00a0\u00a0 and \x1c \x85  next\n\t  two", "\n start", " \n  deep\n", "▁", "a\r", "it's  we'll\v\f x",
 ]
 
 
