@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adlake.config import scratch_root
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

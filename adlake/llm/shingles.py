@@ -7,6 +7,8 @@ has its whole word sequence as its only shingle.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 WIDTH = 5
@@ -20,18 +22,21 @@ _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 # Both are inverses modulo 2**64, so a word's hash does not depend on where it stands.
 _BASE = 0x9E3779B97F4A7C1B
 _INVERSE = pow(_BASE, -1, 2**64)
-_powers = np.ones((2, 1), dtype=np.uint64)
+# Bytes up to which their powers are kept between calls: those of a usual batch.
+_KEPT = 1 << 19
 
 
 def _place_values(size: int) -> np.ndarray:
-    """Powers of the base and of its inverse up to `size`, kept between calls."""
-    global _powers
-    if _powers.shape[1] < size:
-        steps = np.ones((2, size), dtype=np.uint64)
-        steps[0, 1:] = _BASE
-        steps[1, 1:] = _INVERSE
-        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return _powers
+    """Powers of the base and of its inverse up to `size`."""
+    steps = np.ones((2, size), dtype=np.uint64)
+    steps[0, 1:] = _BASE
+    steps[1, 1:] = _INVERSE
+    return np.cumprod(steps, axis=1, dtype=np.uint64)
+
+
+@lru_cache(maxsize=1)
+def _kept_place_values() -> np.ndarray:
+    return _place_values(_KEPT)
 
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -53,7 +58,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     if not len(starts):
         return np.empty(0, np.uint64), counts
-    powers = _place_values(len(joined))
+    powers = _kept_place_values() if len(joined) <= _KEPT else _place_values(len(joined))
     sums = np.add.reduceat(_BYTE_CODES[joined] * powers[0, : len(joined)], starts)
     return mix(sums * powers[1, starts]), counts
 

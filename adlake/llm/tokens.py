@@ -5,8 +5,9 @@ so a text's tokens are those of its words, each with the space before it. Words
 are looked up in two tiers inside the tasks that read the texts. The first tier
 is broadcast: the frequent words, which are those the tokenizer's vocabulary
 holds as one token (tens of thousands, whatever the corpus). The second is each
-Python worker's own cache, filled as rarer words are met and encoded; it keeps
-the first `CACHE_WORDS` of them, and encodes any further word each time.
+Python worker's own cache, filled as rarer words are met and encoded. It takes
+words of up to `CACHED_LENGTH` characters and starts anew once it holds
+`CACHE_WORDS` of them, so it stays within some 25 megabytes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from adlake.llm.frames import map_batches, table
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS, CACHED_LENGTH = 150_000, 40
 TOKEN_LIMIT = 512
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -102,12 +103,15 @@ class WordCache(dict):
 
     def __init__(self, known: dict, encode: Callable[[str], list[int]], value: Callable[[list[int]], object]):
         super().__init__(known)
-        self._encode, self._value = encode, value
+        self._known, self._encode, self._value = known, encode, value
         self._limit = len(known) + CACHE_WORDS
 
     def __missing__(self, word: str):
         found = self._value(self._encode(" " + word))
-        if len(self) < self._limit:
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= self._limit:
+                self.clear()
+                self.update(self._known)
             self[word] = found
         return found
 
