@@ -5,9 +5,13 @@ number of words and then by their leading words. At a leaf, a template keeps
 one half of the remaining words and leaves the other half open, and any word
 with a digit is open everywhere. So lines that differ in a name, a date or a
 number fall under one template. A node of the tree is a hash of its path, which
-lets every task parse its own lines against the same tree. Short lines, such as
-those of menus and footers, are templates as they are. They also repeat by
-chance, so they need more surroundings.
+lets every task parse its own lines against the same tree.
+
+Short lines recur in texts that have nothing else in common: headings, answers,
+`else:` in code. So a short line goes only with the lines around it, as part of a
+passage that is long enough and recurs as a whole, like a menu of links. The
+first and last line of a text, where banners and footers stand, may also go
+alone, if they recur in a fair share of all texts and have a few words.
 
 A template recurs if it stands in enough different surroundings, not merely in
 enough documents: copies of one document are a matter of deduplicating
@@ -36,9 +40,14 @@ LEAST_SURROUNDINGS = 3
 MANY_SURROUNDINGS = 10
 # Shares of a document's text: the least that counts as surroundings, and what is more than slight.
 LEAST_REST, AMPLE_REST = 0.1, 0.2
+# Words that a short first or last line needs, and the texts to one that has to begin or end with it.
+LEAST_EDGE_WORDS = 3
+ONE_EDGE_IN = 200
+# Templates of 8 bytes each; more of them are joined by shuffling.
+BROADCAST_TEMPLATES = 1_000_000
 _DIGITS = b"0123456789"
 _OPEN = b"\0"
-_ANCHOR, _TEMPLATE, _SHORT = 0, 1, 2
+_ANCHOR, _TEMPLATE, _PASSAGE, _EDGE = range(4)
 
 
 def _hash(data: bytes) -> int:
@@ -72,15 +81,29 @@ def anchors(line: bytes, least_words: int = LEAST_WORDS) -> list[int]:
     return [_hash(b" ".join([b"\3", *words[max(at - 1, 0) : at + 2]])) for at in longest]
 
 
-def short_template(line: str, least_words: int = LEAST_WORDS) -> list[int]:
-    """The template of a line with too few words for `templates`: all its words.
+def short_marks(lines: list[str], least_words: int = LEAST_WORDS) -> list[tuple[int, int, int]]:
+    """Templates (line, mark, kind) of the lines with too few words for `templates`.
 
-    None for a line without letters, such as a rule, a bracket or a number.
+    From each of them on, the lines up to `least_words` words together are a
+    passage, and every line of it gets its mark. A first or last line also has a
+    template of its own. Lines without letters, such as rules, do not count.
     """
-    words = line.encode("utf-8", "replace").split()
-    if len(words) >= least_words or not any(map(str.isalpha, line)):
-        return []
-    return [_hash(b" ".join([b"\4", *words]))]
+    words = [(number, line.encode("utf-8", "replace").split()) for number, line in enumerate(lines) if any(map(str.isalpha, line))]
+    found = []
+    for at, (number, own) in enumerate(words):
+        if len(own) >= least_words:
+            continue
+        size, upto = 0, at
+        while size < least_words and upto < len(words):
+            size += len(words[upto][1])
+            upto += 1
+        if size >= least_words:
+            passage = words[at:upto]
+            mark = _hash(b"\n".join([b"\4", *(b" ".join(line) for _, line in passage)]))
+            found += [(line, mark, _PASSAGE) for line, _ in passage]
+        if at in (0, len(words) - 1) and len(own) >= LEAST_EDGE_WORDS:
+            found.append((number, _hash(b" ".join([b"\5", *own])), _EDGE))
+    return found
 
 
 def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -94,14 +117,14 @@ def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             lines = (text or "").split("\n")
             total = sum(map(len, lines))
+            marks = short_marks(lines, least_words)
             for number, line in enumerate(lines):
                 coded = line.encode("utf-8", "replace")
-                marks = [(mark, _TEMPLATE) for mark in templates(coded, least_words)]
-                marks += [(mark, _ANCHOR) for mark in anchors(coded, least_words)]
-                marks += [(mark, _SHORT) for mark in short_template(line, least_words)]
-                for mark, kind in marks:
-                    for column, value in zip(columns, (key, total, number, len(line), mark, kind), strict=True):
-                        column.append(value)
+                marks += [(number, mark, _TEMPLATE) for mark in templates(coded, least_words)]
+                marks += [(number, mark, _ANCHOR) for mark in anchors(coded, least_words)]
+            for number, mark, kind in marks:
+                for column, value in zip(columns, (key, total, number, len(lines[number]), mark, kind), strict=True):
+                    column.append(value)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
         return pa.RecordBatch.from_arrays(arrays, ["key", "total", "line", "size", "mark", "kind"])
@@ -110,8 +133,8 @@ def parse(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return map_batches(rows, each, "key long, total int, line int, size int, mark long, kind int")
 
 
-def surrounded(key: int, total: int, marks: list[tuple[int, int, int, int, int]], least: int) -> list[tuple[int, int, int, bool]]:
-    """The templates of one text that stand in surroundings: (template, line, surroundings, whether ample).
+def surrounded(key: int, total: int, marks: list[tuple[int, int, int, int, int]], least: int) -> list[tuple[int, int, int, bool, bool]]:
+    """The templates of one text that stand in surroundings: (template, line, surroundings, whether ample, whether of an edge).
 
     `marks` are those that other texts share: (line, size, mark, kind, number of
     texts). A line's surroundings are the lines that at most one in `least` of
@@ -129,12 +152,12 @@ def surrounded(key: int, total: int, marks: list[tuple[int, int, int, int, int]]
     for line, _, mark, kind, texts in marks:
         around = rest[bisect_right(reach, texts // least)]
         if kind != _ANCHOR and around >= LEAST_REST * total:
-            found.append((mark, line, name, kind == _TEMPLATE and around >= AMPLE_REST * total))
+            found.append((mark, line, name, kind == _TEMPLATE and around >= AMPLE_REST * total, kind == _EDGE))
     return found
 
 
 def _in_surroundings(parsed: DataFrame, least: int) -> DataFrame:
-    """The rows of `surrounded` for all texts: key, template, line, around, ample."""
+    """The rows of `surrounded` for all texts: key, template, line, around, ample, edge."""
     spread = parsed.select("mark", "key").distinct().groupBy("mark").agg(F.count("*").alias("texts")).where("texts > 1")
     marks = F.collect_set(F.struct("line", "size", "mark", "kind", "texts")).alias("marks")
     shared = parsed.join(spread, "mark").groupBy("key", "total").agg(marks)
@@ -143,13 +166,13 @@ def _in_surroundings(parsed: DataFrame, least: int) -> DataFrame:
         rows = []
         for key, total, *lists in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             rows += [(key, *found) for found in surrounded(key, total, list(zip(*lists, strict=True)), least)]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_())
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_())
         columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, ["key", "template", "line", "around", "ample"])
+        return pa.RecordBatch.from_arrays(arrays, ["key", "template", "line", "around", "ample", "edge"])
 
     lists = [f"marks.{name}" for name in ("line", "size", "mark", "kind", "texts")]
-    return map_batches(shared.select("key", "total", *lists), each, "key long, template long, line int, around long, ample boolean")
+    return map_batches(shared.select("key", "total", *lists), each, "key long, template long, line int, around long, ample boolean, edge boolean")
 
 
 def without_recurring_lines(
@@ -161,27 +184,32 @@ def without_recurring_lines(
     """`docs` without the lines whose template recurs in `least_surroundings` different surroundings.
 
     Slight surroundings, of less than a fifth of a document's text, count only
-    if there are `many_surroundings`, and lines of fewer than `least_words` words
-    need as many. Lines without letters stay, and so do lines of a document that
-    is a copy: one with next to no text but what as many others share. The text
-    of changed rows is rebuilt from its other lines, in order, and n_chars, if
-    there is such a column, is counted anew; all other columns stay.
+    if there are `many_surroundings`, and passages of lines of fewer than
+    `least_words` words need as many. A short first or last line needs that many
+    and one document in `ONE_EDGE_IN`. Lines without letters stay, and so do lines of a
+    document that is a copy: one with next to no text but what as many others
+    share. The text of changed rows is rebuilt from its other lines, in order,
+    and n_chars, if there is such a column, is counted anew; all other columns stay.
 
     No row is dropped. Null and empty texts stay as they are; equal texts count
     as one document and change alike; an empty table stays empty.
     """
     found = durable(_in_surroundings(durable(parse(docs, least_words)), least_surroundings))
+    often = max(many_surroundings, docs.count() // ONE_EDGE_IN)
     recurring = (
         found.groupBy("template", "around")
-        .agg(F.max(F.col("ample").cast("int")).alias("ample"))
+        .agg(F.max(F.col("ample").cast("int")).alias("ample"), F.first("edge").alias("edge"))
         .groupBy("template")
-        .agg(F.count("*").alias("all"), F.sum("ample").alias("ample"))
-        .where((F.col("ample") >= least_surroundings) | (F.col("all") >= many_surroundings))
+        .agg(F.count("*").alias("all"), F.sum("ample").alias("ample"), F.first("edge").alias("edge"))
+        .where((F.col("ample") >= least_surroundings) | (F.col("all") >= F.when(F.col("edge"), often).otherwise(many_surroundings)))
     )
+    recurring = durable(recurring.select("template"))
+    if recurring.count() <= BROADCAST_TEMPLATES:
+        recurring = F.broadcast(recurring)
     key = unused_name(docs, "key")
     lines = f"{key}_lines"
     dropped = (
-        found.join(recurring.select("template"), "template", "left_semi")
+        found.join(recurring, "template", "left_semi")
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set("line").alias(lines))
     )

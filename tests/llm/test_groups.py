@@ -149,6 +149,24 @@ def test_short_lines_go_if_they_recur_often(spark):
     assert got == {i: "\n".join([*page, chance[i], "---"]) for i, page in enumerate(pages)}
 
 
+@pytest.mark.parametrize("number", [12, 1000])
+def test_short_lines_of_content_stay(spark, number):
+    # Made-up programs and interviews, which share short lines, and pages with a menu and a footer.
+    rng = random.Random(10)
+    texts = []
+    for i in range(number):
+        own = [" ".join(_plain(rng.randrange(4, 12), rng)) for _ in range(6)]
+        code = ["import os", f"def {own[0]}:", f"    if {own[1]}:", "        return None", "    else:", f"        return {own[2]}"]
+        talk = ["Introduction", own[3], own[4], "Yes.", own[5], "Thank you."]
+        texts.append(("\n".join(code if i % 2 else talk), ""))
+        page = "\n".join(" ".join(_plain(14, rng)) for _ in range(4))
+        menu, footer = "Home\nNews and events\nAbout us\nOpening hours and prices\nContact", "Made by the Example Press"
+        texts.append((page, f"{menu}\n{page}\n{footer}"))
+    docs = spark.createDataFrame([(i, whole or text, "s", "k") for i, (text, whole) in enumerate(texts)], SCHEMA)
+    got = {row.doc_id: row.text for row in lines.without_recurring_lines(docs).collect()}
+    assert got == {i: text for i, (text, _) in enumerate(texts)}
+
+
 def test_licences_of_headers_and_titles():
     known = licences.Notices(licences.NOTICES)
     gnu = "GNU GENERAL PUBLIC LICENSE\n   Version {}\n\n Copyright (C) Free Software Foundation, Inc."
