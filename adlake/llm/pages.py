@@ -2,7 +2,9 @@
 
 A page is cut into blocks of text, as its block elements break them. A small
 classifier gives every block a leaning from its words, its links and the tags,
-classes and ids around it. The leaning becomes the capacity of an edge from the
+classes and ids around it. Names say little of an element that holds the page's
+main part, whose layout they describe, so there they do not count against it.
+The leaning becomes the capacity of an edge from the
 content side or to the boilerplate side. Further edges tie each block to its
 neighbours, the stronger the closer they stand in the document tree. The
 cheapest cut between both sides then labels all blocks of the page together, so
@@ -12,7 +14,6 @@ a short line between paragraphs stays and a long notice in a sidebar goes.
 from __future__ import annotations
 
 import re
-from collections import deque
 from dataclasses import dataclass
 from html import unescape
 from itertools import takewhile
@@ -60,13 +61,27 @@ _NAME_LEANING = dict.fromkeys("article content entry main post story".split(), 2
 # What follows these in a name is a part of the page's layout, not what the element holds.
 _LAYOUT = frozenset("has no with without".split())
 _NEIGHBOUR = 1.5
+# What an element needs to be taken for the wrapper of the main part: one of these inside, and this share of the plain text.
+_MAIN_TAGS = frozenset("article main h1".split())
+_WRAPPED = 1 / 3
+# Names of what readers write, which may be longer than the article.
+_READERS = re.compile(r"comment|discussion|repl(?:y|ies)|respond", re.IGNORECASE)
+
+
+# Flow below this counts as none.
+_LEAST = 1e-9
 
 
 @dataclass
 class _Element:
     name: str
-    depth: int
-    leaning: float
+    around: _Element | None
+    own: float = 0.0
+    readers: bool = False
+    depth: int = 0
+    leaning: float = 0.0
+    plain: int = 0
+    holds_main: bool = False
 
 
 @dataclass
@@ -75,7 +90,7 @@ class Block:
 
     text: str
     linked: int
-    leaning: float
+    holder: _Element
     parent: _Element
 
     def gain(self) -> float:
@@ -83,7 +98,7 @@ class Block:
         words = self.text.count(" ") + 1
         links = self.linked / len(self.text)
         sentence = 0.5 if self.text[-1] in ".!?:;\"'”»…" else -0.5
-        return self.leaning + min(words / 12, 2.5) - 1.0 + sentence - 4.0 * links
+        return self.holder.leaning + min(words / 12, 2.5) - 1.0 + sentence - 4.0 * links
 
 
 def _named(names: list[str]) -> float:
@@ -108,13 +123,28 @@ def _element(name: str, attributes: str, around: _Element) -> _Element:
             else:
                 names += "".join(values).split()
         leaning += _named(names)
-    return _Element(name, around.depth + 1, around.leaning + leaning)
+    return _Element(name, around, leaning, bool(attributes and _READERS.search(attributes)), around.depth + 1)
+
+
+def _lean(elements: list[_Element], found: list[Block]) -> None:
+    """Set what each element's surroundings say, once all that it holds is known."""
+    for block in found:
+        block.holder.plain += len(block.text) - block.linked
+    for element in reversed(elements):
+        around = element.around
+        if around:
+            around.plain += element.plain
+            around.holds_main |= element.holds_main or element.name in _MAIN_TAGS
+    whole = elements[0].plain
+    for element in elements[1:]:
+        wraps = element.holds_main and element.plain >= _WRAPPED * whole and not element.readers
+        element.leaning = element.around.leaning + (max(element.own, 0.0) if wraps else element.own)
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks in order; white space is collapsed and references are decoded."""
-    root = _Element("", 0, 0.0)
-    stack, found, parts, linked, at, skip = [root], [], [], 0, 0, 0
+    elements = [_Element("", None)]
+    stack, found, parts, linked, at, skip = elements[:], [], [], 0, 0, 0
 
     def finish() -> None:
         nonlocal parts, linked
@@ -123,7 +153,7 @@ def blocks(html: str) -> list[Block]:
             if text:
                 holder = next(e for e in reversed(stack) if e.name not in _INLINE)
                 parent = next(e for e in reversed(stack) if e.name not in _INLINE and e.name != "p")
-                found.append(Block(text, min(linked, len(text)), holder.leaning, parent))
+                found.append(Block(text, min(linked, len(text)), holder, parent))
             parts, linked = [], 0
 
     def close(name: str) -> None:
@@ -165,9 +195,11 @@ def blocks(html: str) -> list[Block]:
             if name in _ENDS:
                 close(name)
                 close(_ENDS[name])
-            stack.append(_element(name, mark["rest"], stack[-1]))
+            elements.append(_element(name, mark["rest"], stack[-1]))
+            stack.append(elements[-1])
     read(html[at:])
     finish()
+    _lean(elements, found)
     return found
 
 
@@ -175,38 +207,56 @@ def minimum_cut(gains: list[float], ties: list[tuple[int, int, float]]) -> list[
     """Which nodes stay on the content side of the cheapest cut.
 
     Content nodes hang on the source with their gain, others on the sink with
-    their loss; `ties` are edges in both directions. Shortest augmenting paths
-    give the maximum flow; what the source still reaches is the content side.
+    their loss; `ties` are edges in both directions. Each round measures how far
+    nodes are from the source and sends all flow that fits along ways that lead
+    on, so a page of any length takes few rounds. What the source still reaches
+    in the end is the content side.
     """
-    room: list[dict[int, float]] = [{} for _ in gains]
+    heads, room, edges = [], [], [[] for _ in gains]
     for i, j, weight in ties:
-        room[i][j] = room[i].get(j, 0.0) + weight
-        room[j][i] = room[j].get(i, 0.0) + weight
+        for a, b in ((i, j), (j, i)):  # edges 2k and 2k + 1 are each other's reverse
+            edges[a].append(len(heads))
+            heads.append(b)
+            room.append(weight)
     supply, demand = [max(g, 0.0) for g in gains], [max(-g, 0.0) for g in gains]
     while True:
-        came = {i: i for i, left in enumerate(supply) if left > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, left in room[i].items():
-                if left > 1e-9 and j not in came:
-                    came[j] = i
-                    if demand[j] > 1e-9:
-                        end = j
-                        break
+        sources = [i for i, left in enumerate(supply) if left > _LEAST]
+        far, queue, open_ = [-1] * len(gains), list(sources), False
+        for i in sources:
+            far[i] = 0
+        for i in queue:
+            open_ = open_ or demand[i] > _LEAST
+            for edge in edges[i]:
+                j = heads[edge]
+                if far[j] < 0 and room[edge] > _LEAST:
+                    far[j] = far[i] + 1
                     queue.append(j)
-        if end is None:
-            return [i in came for i in range(len(gains))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = [(b, a) for a, b in zip(path, path[1:], strict=False)]
-        flow = min(supply[path[-1]], demand[end], *(room[i][j] for i, j in steps))
-        supply[path[-1]] -= flow
-        demand[end] -= flow
-        for i, j in steps:
-            room[i][j] -= flow
-            room[j][i] += flow
+        if not open_:
+            return [distance >= 0 for distance in far]
+        turn = [0] * len(gains)
+        for source in sources:
+            path, i = [], source
+            while supply[source] > _LEAST:
+                if demand[i] > _LEAST:
+                    flow = min(supply[source], demand[i], *(room[edge] for edge in path))
+                    supply[source] -= flow
+                    demand[i] -= flow
+                    for edge in path:
+                        room[edge] -= flow
+                        room[edge ^ 1] += flow
+                    path, i = [], source
+                elif turn[i] < len(edges[i]):
+                    edge = edges[i][turn[i]]
+                    if room[edge] > _LEAST and far[heads[edge]] == far[i] + 1:
+                        path.append(edge)
+                        i = heads[edge]
+                    else:
+                        turn[i] += 1
+                elif path:
+                    i = heads[path.pop() ^ 1]
+                    turn[i] += 1
+                else:
+                    break
 
 
 def main_text(html: str | None) -> str:
