@@ -8,7 +8,10 @@ Two texts draw the same sample with a probability equal to their generalised
 Jaccard similarity, the sum of minimum weights over the sum of maximum weights.
 
 The terms race in `SAMPLES` lanes, one lane per term, so a text of any length
-costs one draw per term instead of one per term and sample. A lane without a
+costs one draw per term instead of one per term and sample. As all lanes count
+alike, no term may outweigh a lane: a heavy one is cut into parts of at most
+`PART_WEIGHT`, filled in order, which race as terms of their own. The minima and
+maxima of the parts add up to those of the term. A lane without a
 term repeats another lane's sample, looked up in an order fixed for that lane,
 which keeps the collision rate in place for short texts.
 """
@@ -27,6 +30,7 @@ from adlake.llm.frames import map_batches, slices, table
 from adlake.llm.shingles import mix, shingles
 
 SAMPLES = 128
+PART_WEIGHT = 2
 _LANE_BITS = 7
 _LOOKUP_ORDER = np.array([np.random.default_rng(lane).permutation(SAMPLES) for lane in range(SAMPLES)])
 
@@ -51,8 +55,12 @@ def _signatures(texts: list[bytes]) -> np.ndarray:
     order = np.lexsort((terms, owner)) if len(texts) > 1 else np.argsort(terms)
     terms, owner = terms[order], owner[order]
     first = np.flatnonzero(np.concatenate(([True], (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1]))))
-    weight = np.diff(np.append(first, len(terms))).astype(np.float64)
-    terms, owner = terms[first], owner[first]
+    weight = np.diff(np.append(first, len(terms)))
+    parts = -(-weight // PART_WEIGHT)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    terms, owner = np.repeat(terms[first], parts), np.repeat(owner[first], parts)
+    weight = np.minimum(np.repeat(weight, parts) - PART_WEIGHT * part, PART_WEIGHT).astype(np.float64)
+    terms = np.where(part > 0, mix(terms + part.astype(np.uint64), 7), terms)
 
     scale = -np.log(_uniform(terms, 1) * _uniform(terms, 2))
     race = -np.log(_uniform(terms, 3) * _uniform(terms, 4))
@@ -60,9 +68,11 @@ def _signatures(texts: list[bytes]) -> np.ndarray:
     step = np.floor(np.log(weight) / scale + shift)
     time = np.log(race) - scale * (step - shift) - scale
 
-    # Terms are sorted, so those of one text and lane stand together.
     lane = (terms >> np.uint64(64 - _LANE_BITS)).astype(np.int64)
     cell = owner * SAMPLES + lane
+    if part.any():  # otherwise terms are sorted, so those of one text and lane stand together
+        order = np.argsort(cell, kind="stable")
+        cell, terms, step, time = cell[order], terms[order], step[order], time[order]
     starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
     earliest = np.repeat(np.minimum.reduceat(time, starts), np.diff(np.append(starts, len(cell))))
     winners = np.flatnonzero(time == earliest)
