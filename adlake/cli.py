@@ -38,6 +38,13 @@ def _log_arguments(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--log-path", help="Parquet log directory")
     group.add_argument("--bootstrap", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
+    parser.add_argument(
+        "--kafka-option",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="option of the Kafka connector for reading and publishing, e.g. kafka.security.protocol=SSL; repeatable",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -91,7 +98,7 @@ def _config(args) -> LakeConfig:
 def _log(spark: SparkSession, args):
     if args.log_path:
         return ParquetLog(spark, args.log_path, args.topic)
-    return KafkaLog(spark, args.bootstrap, args.topic)
+    return KafkaLog(spark, args.bootstrap, args.topic, **dict(item.split("=", 1) for item in args.kafka_option))
 
 
 def _ingest(spark: SparkSession, args) -> None:

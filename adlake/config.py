@@ -101,6 +101,11 @@ class LakeConfig:
         """The versions of a Parquet gold table, one folder per refresh."""
         return self.path("gold_versions")
 
+    @property
+    def positions_path(self) -> str:
+        """Committed log positions of the ingest streams, as their progress reports gave them."""
+        return self.path("positions")
+
     def checkpoint(self, name: str) -> str:
         return self.path("checkpoints", name)
 
@@ -161,6 +166,12 @@ def scratch_root(spark: SparkSession) -> str:
     return local
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run, wherever Spark can write."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def fresh_lake(spark: SparkSession, label: str, **overrides) -> LakeConfig:
     """A new, empty lake for one run, isolated from every other run.
 

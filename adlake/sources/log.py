@@ -11,13 +11,16 @@ Two backends share one interface (`StoredLog` has its reading half alone):
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlake.config import DEFAULT_TOPIC, scratch_root
+from adlake.config import DEFAULT_TOPIC, delete_folder, scratch_root
 from adlake.schemas import ENVELOPE, column_names
 
 ENVELOPE_COLUMNS = column_names(ENVELOPE)
@@ -48,7 +51,10 @@ class ClickLog(Protocol):
 
 
 class StoredLog:
-    """Log records in Parquet files that another system writes: read where they lie, never appended to."""
+    """Log records in Parquet files that another system writes: read where they lie, never appended to.
+
+    The files may hold several topics; only records of `topic` are read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC):
         self.spark = spark
@@ -56,17 +62,20 @@ class StoredLog:
         self.topic = topic
 
     def read(self) -> DataFrame:
-        """Every record as a batch DataFrame with the envelope columns."""
-        return self.spark.read.schema(ENVELOPE).parquet(self.path)
+        """Every record of the topic as a batch DataFrame with the envelope columns."""
+        return self._subscribed(self.spark.read.schema(ENVELOPE).parquet(self.path))
+
+    def _subscribed(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("topic") == self.topic)
 
     def read_stream(self, **options: str) -> DataFrame:
-        """Every record as a stream, from the earliest file on first start.
+        """Every record of the topic as a stream, from the earliest file on first start.
 
         Files count whatever their age, so restored or copied ones are read too.
         Options pass through to the file source, e.g. ``maxFilesPerTrigger``.
         """
         options = {"maxFileAge": ANY_AGE} | options
-        return self.spark.readStream.schema(ENVELOPE).options(**options).parquet(self.path)
+        return self._subscribed(self.spark.readStream.schema(ENVELOPE).options(**options).parquet(self.path))
 
 
 class ParquetLog(StoredLog):
@@ -138,55 +147,48 @@ class ParquetLog(StoredLog):
 
         The log assigns coordinates: each Spark task writes to one log
         partition, as a sticky producer does, and offsets continue densely after
-        the highest offset of that partition. The payloads are checkpointed
-        first so that the task of every row is fixed; the per-task counts that
-        place each task's offsets are one row per task, a bounded table that is
-        checkpointed, broadcast, and also gives the offsets to reserve, so the
-        records are computed only to be written. Numbering from the checkpoint
-        is deterministic, so the returned records equal the appended ones.
+        the highest offset of that partition. So the offsets of a task depend on
+        how many rows the tasks before it have. The payloads are staged with
+        their task and place, counted per task, and written to the log with
+        their offsets; the staged copy is then deleted. The records returned are
+        read from the log.
         """
-        scratch_root(self.spark)  # checkpoint() below needs a checkpoint folder
         key_column = F.lit(None).cast("binary") if key is None else key.cast("binary")
         time_column = F.current_timestamp() if timestamp is None else timestamp
-        staged = payloads.select(
+        staging = f"{scratch_root(self.spark)}/publish-{uuid.uuid4().hex}"
+        task = F.spark_partition_id()
+        payloads.select(
             key_column.alias("key"),
             value.cast("binary").alias("value"),
             time_column.alias("timestamp"),
-        ).checkpoint(eager=True)
+            task.alias("_task"),
+            (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), _ROW_INDEX_BITS)).alias("_row"),
+        ).write.parquet(staging)
+        staged = self.spark.read.parquet(staging)
 
         so_far = self._offsets_so_far()
         if partitions is None:
             partitions = max(1, len(so_far))
         last = self.spark.createDataFrame(so_far, "partition int, _last bigint")
-
-        numbered = staged.withColumns(
-            {
-                "_task": F.spark_partition_id(),
-                "_row": F.monotonically_increasing_id()
-                - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_INDEX_BITS),
-            }
-        ).withColumn("partition", (F.col("_task") % F.lit(partitions)).cast("int"))
-
-        per_task = numbered.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("_rows"))
-        earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(
-            Window.unboundedPreceding, -1
+        per_task = (
+            staged.groupBy("_task")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("partition", (F.col("_task") % F.lit(partitions)).cast("int"))
         )
+        earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per task.
         starts = (
             per_task.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
             .join(last, "partition", "left")
-            .select(
-                "_task",
-                "partition",
-                "_rows",
-                (F.coalesce("_last", F.lit(-1)) + 1 + F.col("_before")).alias("_first"),
-            )
+            .select("_task", "partition", "_rows", (F.coalesce("_last", F.lit(-1)) + 1 + F.col("_before")).alias("_first"))
             .checkpoint(eager=True)
         )
-        highest = starts.groupBy("partition").agg(
-            F.max(F.col("_first") + F.col("_rows") - 1).alias("offset")
-        )
-        highest.write.mode("append").parquet(self.offsets_path)
-        records = numbered.join(F.broadcast(starts.select("_task", "_first")), "_task").select(
+        ends = F.max(F.col("_first") + F.col("_rows") - 1).alias("offset")
+        ranges = starts.groupBy("partition").agg(F.min("_first").alias("first"), ends).collect()
+        self.spark.createDataFrame(
+            [(row.partition, row.offset) for row in ranges], "partition int, offset bigint"
+        ).coalesce(1).write.mode("append").parquet(self.offsets_path)
+        records = staged.join(F.broadcast(starts), "_task").select(
             "key",
             "value",
             F.lit(self.topic).alias("topic"),
@@ -196,7 +198,9 @@ class ParquetLog(StoredLog):
             F.lit(CREATE_TIME).alias("timestampType"),
         )
         records.write.mode("append").parquet(self.path)
-        return records
+        delete_folder(self.spark, staging)
+        appended = [(F.col("partition") == row.partition) & F.col("offset").between(row.first, row.offset) for row in ranges]
+        return self.read().where(reduce(or_, appended, F.lit(False)))
 
 
 class KafkaLog:
@@ -221,7 +225,9 @@ class KafkaLog:
         }
 
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap, "topic": self.topic}
+        """Options for publishing; those of the Kafka client itself, such as for security, are the source's."""
+        client = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.bootstrap, "topic": self.topic, **client}
 
     def _connector(self, load):
         try:

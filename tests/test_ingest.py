@@ -1,5 +1,6 @@
 """Stamping, encoding and publishing posted clicks."""
 
+import glob
 import json
 from datetime import datetime, timezone
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions import iso_utc_text
 from adlake.plans import ingest_job, request_views
+from adlake.config import scratch_root
 from adlake.plans.lake import Lake
 from adlake.schemas import CLICK_FIELDS
 from adlake.sources.log import ParquetLog
@@ -86,6 +88,26 @@ def test_publish_assigns_fresh_coordinates(spark, small):
     assert log_coordinates.distinct().count() == log_coordinates.count()
 
 
+def test_a_log_delivers_only_the_topic_subscribed_to(spark, small, tmp_path):
+    records = read_table_file(spark, small, "click_log")
+    other = records.limit(7).withColumn("topic", F.lit("page-views"))
+    records.unionByName(other).write.parquet(str(tmp_path / "log"))
+    for topic, expected in (("ad-clicks", records.count()), ("page-views", 7), ("nothing", 0)):
+        log = ParquetLog(spark, str(tmp_path / "log"), topic)
+        query = log.read_stream().writeStream.format("memory").queryName("topic_" + topic.replace("-", "_")).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(query.name).count() == log.read().count() == expected
+
+
+def test_publishing_leaves_no_second_copy(spark, small):
+    lake = Lake.fresh(spark, "test-one-copy")
+    requests = read_table_file(spark, small, "click_requests").repartition(3)
+    ingest_job.publish_clicks(lake.log, requests)
+    ingest_job.publish_clicks(lake.log, requests.limit(0))
+    assert lake.log.read().count() == requests.count()
+    assert not glob.glob(f"{scratch_root(spark)}/publish-*")
+
+
 def test_publish_to_an_empty_log(spark, small, tmp_path):
     log = ParquetLog(spark, str(tmp_path / "log"))
     requests = read_table_file(spark, small, "click_requests").limit(5)
