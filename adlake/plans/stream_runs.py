@@ -19,8 +19,10 @@ from adlake.schemas import ENVELOPE, GOLD, SILVER_PARTITION
 from adlake.sources import tables
 from adlake.sources import sinks
 from adlake.sources.sinks import AVAILABLE_NOW
+from adlake.streaming import lag
 from adlake.streaming.gold_stream import silver_to_gold_stream as start_gold_stream
 from adlake.streaming.jobs import DEFAULT, LakeStreams, drain
+from adlake.streaming.jobs import log_to_bronze as start_bronze
 
 
 def _deliver_tail(lake: Lake, tables_dir: str) -> Lake:
@@ -90,6 +92,21 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.bronze()
 
 
+def stream_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far both streams trail the log after silver stopped and bronze went on to read the tail."""
+    lake = lake_with_log(spark, tables_dir, "stream-lag")
+    last = lake.log.read().agg(F.max("partition").alias("last")).first().last
+    log = lag.ObservedLog(lake.log, last + 1)
+    streams = LakeStreams(spark, log, lake.cfg, AVAILABLE_NOW, AVAILABLE_NOW).start()
+    streams.drain()
+    lag.record_positions(spark, lake.cfg, log, bronze=streams.bronze, silver=streams.silver)
+    _deliver_tail(lake, tables_dir)
+    bronze = start_bronze(log, lake.cfg, AVAILABLE_NOW)
+    drain(bronze, bounded=True)
+    lag.record_positions(spark, lake.cfg, log, bronze=bronze)
+    return lag.lake_lag(spark, lake.cfg, log)
+
+
 def _partitioned_silver_dir(lake: Lake, trigger: str | None) -> str:
     path = lake.cfg.path("silver-parquet")
     query = sinks.stream_to_parquet(
