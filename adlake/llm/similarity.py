@@ -8,7 +8,9 @@ finds the groups of documents that links connect, and misses no link:
    prefixes are shuffled, and equal sets count as one.
 2. Sets that share several prefix shingles with a common partner form a family,
    and so do families of which one holds enough shingles of a set of the other.
-   Within a family all sets are compared, in cells of bounded size. A cell
+   Within a family sets are compared in cells of bounded size: in a large one
+   first with one set that represents it, and then only those not linked to it
+   with all others. So near copies of one text cost in proportion to their number. A cell
    keeps index lists from shingle to sets, ordered by size, so that lists are
    skipped up to the first set large enough. A set's overlaps are derived from
    those of the similar set before it: only lists of shingles that one of the
@@ -190,8 +192,8 @@ def _relatives(shared: DataFrame, family: DataFrame) -> DataFrame:
     )
 
 
-def _cells(shared: DataFrame) -> DataFrame:
-    """Sets to compare with each other: cell, part (0 or 1: compare across, null: all), name."""
+def _families(shared: DataFrame) -> DataFrame:
+    """The families of sets that share prefix shingles: name, root (the least name among them)."""
     near = (
         shared.where("name != first")
         .groupBy("name", "first")
@@ -199,13 +201,22 @@ def _cells(shared: DataFrame) -> DataFrame:
         .where("16 * n >= size")
     )
     near = durable(near.select(F.col("name").alias("a"), F.col("first").alias("b")))
-    family = components(near.union(_relatives(shared, components(near))))
-    blocks = family.groupBy("root").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
-    within = (
-        family.join(blocks, "root")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return components(near.union(_relatives(shared, components(near))))
+
+
+def _in_blocks(members: DataFrame, prefix: str = "") -> DataFrame:
+    """`members` (root, name) with the block of each, and the number of blocks of its family."""
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / CELL).cast("int").alias(f"{prefix}blocks"))
+    block = F.pmod(F.xxhash64("name"), F.col(f"{prefix}blocks")).cast("int")
+    return members.join(_bounded(sizes), "root").withColumn(f"{prefix}block", block)
+
+
+def _each_with_all(members: DataFrame) -> DataFrame:
+    """Cells that compare every two members of a family."""
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        _in_blocks(members)
+        .withColumn("other", others)
         .select(
             F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
             F.when(F.col("block") != F.col("other"), (F.col("block") > F.col("other")).cast("int")).alias("part"),
@@ -213,6 +224,21 @@ def _cells(shared: DataFrame) -> DataFrame:
         )
     )
 
+
+def _across_parts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Cells that compare every set of `left` (root, name) with every one of the same family in `right`."""
+    sides = []
+    left, right = _in_blocks(left, "l"), _in_blocks(right, "r")
+    for part, (own, other, blocks) in enumerate(((left, right, "rblocks"), (right, left, "lblocks"))):
+        counts = other.select("root", blocks).distinct()
+        number = F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+        placed = own.join(_bounded(counts), "root").withColumn("rblock" if part == 0 else "lblock", number)
+        sides.append(placed.select(F.xxhash64("root", "lblock", "rblock", F.lit("across")).alias("cell"), F.lit(part).alias("part"), "name"))
+    return sides[0].unionByName(sides[1])
+
+
+def _strangers(shared: DataFrame, family: DataFrame) -> DataFrame:
+    """Cells of two sets of different families that may be linked."""
     placed = shared.join(_bounded(family), "name", "left").select("shingle", "name", "size", F.coalesce("root", "name").alias("family"))
     mixed = placed.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high")
     placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
@@ -221,15 +247,14 @@ def _cells(shared: DataFrame) -> DataFrame:
     overlap = F.ceil(PART * (F.col("size") + F.col("size2")) / (PART + WHOLE))
     # A prefix shingle that the other prefix lacks is missing from the other set, for the prefix that ends first.
     least = [overlap - F.col(size) + F.floor(F.col(size) / WHOLE) + 1 for size in ("size", "size2")]
-    across = (
+    return (
         placed.join(other, "shingle")
         .where((F.col("name") < F.col("name2")) & (F.col("family") != F.col("family2")) & alike)
         .groupBy("name", "name2", "size", "size2")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= F.least(*least))
-        .select(F.xxhash64("name", "name2").alias("cell"), F.explode(F.array("name", "name2")).alias("name"))
+        .select(F.xxhash64("name", "name2").alias("cell"), F.lit(None).cast("int").alias("part"), F.explode(F.array("name", "name2")).alias("name"))
     )
-    return within.unionByName(across.select("cell", F.lit(None).cast("int").alias("part"), "name"))
 
 
 def linked(sets: list[np.ndarray], parts: list[int | None]) -> list[tuple[int, int]]:
@@ -282,12 +307,25 @@ def linked(sets: list[np.ndarray], parts: list[int | None]) -> list[tuple[int, i
     return forest
 
 
-def links(docs: DataFrame, described: DataFrame, cells: DataFrame) -> DataFrame:
-    """Compare the sets of every cell: pairs of names (a, b) that connect all that is linked."""
-    cells = durable(cells)
-    wanted = durable(
-        described.join(cells.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("key").alias("key"))
-    )
+def links(docs: DataFrame, described: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs of names (a, b) that connect all sets that are linked."""
+    family = durable(_families(shared))
+    strangers = durable(_strangers(shared, family))
+    sets = durable(_shingles_of(docs, described, family.select("name").union(strangers.select("name")).distinct()))
+    large = _bounded(durable(family.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") > CELL).select("root")))
+    crowd = family.join(large, "root", "left_semi")
+    by_root = durable(compare(_across_parts(crowd.where("name != root"), crowd.where("name = root")), sets))
+    known = by_root.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    apart = durable(crowd.where("name != root").join(_bounded(known), "name", "left_anti").select("root", "name"))
+    rest = _each_with_all(family.join(large, "root", "left_anti").unionByName(apart)).unionByName(strangers)
+    if not apart.isEmpty():
+        rest = rest.unionByName(_across_parts(apart, crowd.join(_bounded(known), "name", "left_semi")))
+    return by_root.unionByName(compare(rest, sets))
+
+
+def _shingles_of(docs: DataFrame, described: DataFrame, names: DataFrame) -> DataFrame:
+    """The shingles of the sets in `names`, each read from one text that has them."""
+    wanted = durable(described.join(names, "name", "left_semi").groupBy("name").agg(F.min("key").alias("key")))
     texts = docs.select(row_key().alias("key"), "text").join(_bounded(wanted), "key").select("name", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +333,16 @@ def links(docs: DataFrame, described: DataFrame, cells: DataFrame) -> DataFrame:
             sets = [shingles.tobytes() for shingles in _sets(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["name", "shingles"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return texts.mapInArrow(encode, "name long, shingles binary").dropDuplicates(["name"])
+
+
+def compare(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the sets of every cell: pairs of names (a, b) that connect what is linked in it.
+
+    `cells` has rows (cell, part, name); sets of a cell are compared if their parts differ or are null.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, rows = None, {}
         for batch in batches:
             found = []
@@ -307,9 +354,8 @@ def links(docs: DataFrame, described: DataFrame, cells: DataFrame) -> DataFrame:
             yield _pairs(found)
         yield _pairs(_named(rows))
 
-    sets = texts.mapInArrow(encode, "name long, shingles binary").dropDuplicates(["name"])
     placed = cells.join(sets, "name").select("cell", "part", "name", "shingles")
-    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
+    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(each, "a long, b long")
 
 
 def _named(rows: dict[int, tuple[int | None, np.ndarray]]) -> list[tuple[int, int]]:
@@ -345,7 +391,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     tasks = int(order.sum()) // WHOLE // PREFIX_ROWS_PER_TASK + 1
     tasks = max(tasks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shared = durable(shared_prefixes(docs, order, tasks))
-    roots = components(links(docs, described, _cells(shared)))
+    roots = components(links(docs, described, shared))
 
     grouped = described.join(roots, "name", "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("root", "name"))

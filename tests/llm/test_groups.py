@@ -65,6 +65,21 @@ def test_similar_documents_against_all_pairs(spark, rows, monkeypatch):
     assert similarity.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_work_grows_with_a_family_not_with_its_square(spark, monkeypatch):
+    sent, compare = [], similarity.compare
+    monkeypatch.setattr(similarity, "CELL", 20)
+    monkeypatch.setattr(similarity, "compare", lambda cells, sets: sent.append(cells.count()) or compare(cells, sets))
+    rng = random.Random(11)
+    base, totals = _words(200, rng), []
+    for number in (200, 400):
+        rows = [(i, " ".join([*base[: i % 190], f"edit{i}", *base[i % 190 + 1 :]]), "s", "k") for i in range(number)]
+        sent.clear()
+        got = similarity.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+        assert {row.component_id for row in got} == {0}
+        totals.append(sum(sent))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_one_row_stays_of_a_table_delivered_twice(spark):
     rng = random.Random(7)
     texts = [" ".join(_words(30, rng)) for _ in range(4)]
