@@ -4,7 +4,7 @@ Every run of `WIDTH` consecutive words of a test item is a window; an item with
 fewer words is one window. Documents are scanned for these windows inside the
 tasks that read them: a hash of some of a window's words is looked up in the
 broadcast set of test windows, and all its words are compared on a match. A test set too large to
-broadcast is joined by shuffling instead. Only DataFrame functions are used.
+broadcast is joined by shuffling the hashes instead. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -70,8 +70,6 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     """Per row key with any match: the words hit (n_hit) and the ids of the items found."""
     windows = test_windows(benchmark, width)
     sizes = {row["width"]: row["n"] for row in windows.groupBy("width").agg(F.count("*").alias("n")).collect()}
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
     by_width = [F.struct(F.lit(n).alias("width"), _keys(F.col("words"), n).alias("keys")) for n in sorted(sizes) or [width]]
     # The outer forms, as the inner ones would first filter on the keys and so build them twice.
     scanned = (
@@ -83,8 +81,16 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     )
     # Both end in a space and have as many words, so one starts with the other only if they are equal.
     same = F.concat(F.array_join(F.slice("words", F.col("start"), scanned["width"]), " "), F.lit(" ")).startswith(F.col("gram"))
-    found = scanned.join(windows, (scanned["hash"] == windows["hash"]) & (scanned["width"] == windows["width"]) & same)
-    spans = F.array_sort(F.collect_set(F.struct(F.col("start"), (F.col("start") + scanned["width"]).alias("end"))))
+    lookup = (scanned["hash"] == windows["hash"]) & (scanned["width"] == windows["width"])
+    if sum(sizes.values()) <= BROADCAST_WINDOWS:
+        found = scanned.join(F.broadcast(windows), lookup & same).select("key", "start", scanned["width"], "items")
+    else:
+        # Only keys and hashes are shuffled by window; texts are fetched for the matches alone.
+        matches = scanned.drop("words").join(windows, lookup).select("key", "start", scanned["width"], "gram", "items")
+        texts = docs.select(row_key().alias("key"), words(F.col("text")).alias("words"))
+        same = F.concat(F.array_join(F.slice("words", F.col("start"), F.col("width")), " "), F.lit(" ")).startswith(F.col("gram"))
+        found = matches.join(texts, "key").where(same)
+    spans = F.array_sort(F.collect_set(F.struct(F.col("start"), (F.col("start") + F.col("width")).alias("end"))))
     covered = F.aggregate(
         "spans",
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),

@@ -1,5 +1,6 @@
 """Operators that compare texts, against brute force, on rows made up for the tests."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -90,7 +91,9 @@ def test_one_row_stays_of_a_table_delivered_twice(spark):
     assert Counter(row.doc_id for row in kept) == {1: 1, 2: 1, None: 2, 5: 2}
 
 
-def test_contamination_against_a_scan(spark):
+@pytest.mark.parametrize("broadcast", [decontamination.BROADCAST_WINDOWS, 0])
+def test_contamination_against_a_scan(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
     rng = random.Random(5)
     items = [(i, " ".join(_words(size, rng))) for i, size in enumerate((30, 13, 20, 6, 1))] + [(9, None), (8, "..."), (None, "solo")]
     filler = _words(300, rng)
@@ -114,12 +117,13 @@ def test_contamination_against_a_scan(spark):
                 if tuple(words[at : at + len(window)]) == window:
                     hit.update(range(at, at + len(window)))
                     found |= owners - {None}
-        expected[i] = (len(words), len(hit), len(found), bool(hit) and 20 * len(hit) >= len(words))
+        digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+        expected[i] = (len(words), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(words))
     got = decontamination.contamination(docs, tests).collect()
-    assert {row.doc_id: (row.n_words, row.n_hit, row.n_items, row.contaminated) for row in got} == expected
+    assert {row.doc_id: (row.n_words, row.n_hit, row.n_items, row.items_sha256, row.contaminated) for row in got} == expected
     clean = decontamination.decontaminated(docs, tests)
     assert clean.columns == docs.columns
-    assert {row.doc_id for row in clean.collect()} == {i for i, row in expected.items() if not row[3]}
+    assert {row.doc_id for row in clean.collect()} == {i for i, row in expected.items() if not row[-1]}
     assert decontamination.contamination(docs, tests.limit(0)).where("contaminated or n_hit > 0").count() == 0
     assert decontamination.contamination(docs.limit(0), tests).count() == 0
 
