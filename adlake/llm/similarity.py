@@ -156,7 +156,9 @@ def components(links: DataFrame) -> DataFrame:
     Each round gives every node the least root among its neighbours, then that
     root's own root, so the rounds grow with the logarithm of a path's length.
     """
-    links = durable(links.union(links.select("b", "a")).where("a != b").distinct())
+    # Both directions come from one reading of the links: which of them connect a cell may differ between two.
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = durable(links.where("a != b").select(F.inline(both)).distinct())
     roots = durable(links.groupBy(F.col("a").alias("name")).agg(F.least(F.min("b"), F.col("a")).alias("root")))
     while True:
         around = links.join(roots, F.col("b") == F.col("name")).groupBy(F.col("a").alias("name")).agg(F.min("root").alias("near"))

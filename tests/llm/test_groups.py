@@ -66,6 +66,17 @@ def test_similar_documents_against_all_pairs(spark, rows, monkeypatch):
     assert similarity.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_components_of_links_that_differ_each_time_they_are_read(spark):
+    def trees(batches):
+        for batch in batches:
+            rng = random.Random()
+            yield batch.assign(b=[rng.randrange(a) for a in batch["a"]])
+
+    links = spark.range(1, 400, numPartitions=1).toDF("a").mapInPandas(trees, "a long, b long")
+    roots = similarity.components(links).collect()
+    assert len(roots) == 400 and {row.root for row in roots} == {0}
+
+
 def test_work_grows_with_a_family_not_with_its_square(spark, monkeypatch):
     sent, compare = [], similarity.compare
     monkeypatch.setattr(similarity, "CELL", 20)
