@@ -3,8 +3,8 @@
 Both tokenizers cut the same bytes, so tokens are linked where their byte ranges
 overlap. Each link is one stretch between neighbouring cuts of either tokenizer,
 which makes all links of a batch the result of one sorted union of cuts. Both
-always cut before the white space after a word. So each task aligns a word, with the space before
-it, once, and puts texts together from their words.
+always cut before the white space after a word. So each task aligns a word, with
+the space before it, once, and puts texts together from their words.
 
 Pairs of ids are counted corpus-wide without sending a pair twice through a
 shuffle: the distinct pairs get a minimal perfect hash, which numbers them from

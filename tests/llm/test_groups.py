@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from adlake.llm import decontamination, licences, lines, similarity
@@ -67,12 +68,13 @@ def test_similar_documents_against_all_pairs(spark, rows, monkeypatch):
 
 
 def test_components_of_links_that_differ_each_time_they_are_read(spark):
-    def trees(batches):
+    def paths(batches):
         for batch in batches:
-            rng = random.Random()
-            yield batch.assign(b=[rng.randrange(a) for a in batch["a"]])
+            turned = [random.Random().random() < 0.5 for _ in batch["a"]]
+            ends = [(a, a - 1) if turn else (a - 1, a) for a, turn in zip(batch["a"], turned, strict=True)]
+            yield pd.DataFrame(ends, columns=["a", "b"])
 
-    links = spark.range(1, 400, numPartitions=1).toDF("a").mapInPandas(trees, "a long, b long")
+    links = spark.range(1, 400, numPartitions=1).toDF("a").mapInPandas(paths, "a long, b long")
     roots = similarity.components(links).collect()
     assert len(roots) == 400 and {row.root for row in roots} == {0}
 
