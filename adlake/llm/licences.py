@@ -1,11 +1,20 @@
 """Licences of files: from their own headers, or inherited from a directory above.
 
-Every line that mentions licensing is compared with notices, titles and SPDX
-tags of known licences, as sparse TF-IDF vectors, by cosine: alone and joined
-with the lines around it, as headers and titles run over several lines. The best
-match above a threshold is the file's own licence; a notice with a version only
-matches text that states the version. A file without one takes the licence of the nearest
-directory above it that holds a licence file (LICENSE, COPYING and the like).
+A file's own licence is looked for in three ways, the surest first:
+
+- an SPDX tag is read as it stands, expressions such as `MIT OR Apache-2.0` included;
+- passages that open like a short licence are compared with its whole text;
+- lines that mention licensing, alone and joined with the lines around them, are
+  compared with the notices, titles and headers of known licences.
+
+Both comparisons take the cosine of sparse TF-IDF vectors, and the best match
+above a threshold counts. Licence files often go on with the licences of bundled
+parts, so the first licence text counts, and a notice or title above it more. A notice only matches a passage that states the same
+version and holds the same telling words, such as "Lesser" or "NC", so near
+relatives stay apart. What a text says it is *not* released under is left out.
+
+A file without a licence of its own takes that of the nearest directory above it
+that holds a licence file (LICENSE, COPYING and the like).
 """
 
 from __future__ import annotations
@@ -19,63 +28,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.llm.frames import durable, map_batches
+from adlake.llm.licence_texts import NOTICES, TELLING, TEXTS, WORD_FORMS
 
-LEAST_COSINE = 0.6
-
+# Least cosine with a notice, and with a whole licence text.
+LEAST_COSINE, LEAST_TEXT_COSINE = 0.6, 0.9
 
-def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
-    """Notice, title and header of a GNU licence."""
-    return (
-        f"Licensed under the GNU {name} Public License, version {version}",
-        f"GNU {name} Public License Version {version}, {date}",
-        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by "
-        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
-    )
-
-
-# Notices by which authors state each licence, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "Apache License Version 2.0, January 2004",
-        "you may not use this file except in compliance with the License",
-    ),
-    "MIT": (
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "BSD-3-Clause": (
-        "Licensed under the 3-Clause BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ),
-    "GPL-2.0": _gnu("General", "2", "June 1991"),
-    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
-    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
-    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
-    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
-    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
-    "MPL-1.1": ("Mozilla Public License Version 1.1",),
-    "MPL-2.0": (
-        "Mozilla Public License Version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal", "Creative Commons Legal Code CC0 1.0 Universal"),
-}
-
-_CUE = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|public domain|creative commons", re.IGNORECASE)
+_CUE = re.compile(
+    r"licen[sc]e|permission (?:is|to use)|redistribution and use|public domain|creative commons|\bcc[ -]by|provided 'as-is'", re.IGNORECASE
+)
 _TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
-_SPDX = ("SPDX-License-Identifier: {}", "SPDX-License-Identifier: {}-only", "SPDX-License-Identifier: {}-or-later")
-# Lines that are joined at most.
-_BLOCK = 4
+_HYPHEN = re.compile(r"(?<=non)-(?=commercial)|(?<=no)-(?=deriv)|(?<=share)-(?=alike)")
+# "not released under ...", up to the end of the sentence.
+_DENIED = re.compile(r"(?:\b(?:not|never|no longer)|n['\u2019]t)\W+(?:\w+\W+){0,3}under\b(?:[^.;]|\.(?=\S))*", re.IGNORECASE)
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
+_ANY_VERSION = re.compile(r"-only\b|-or-later\b|\+")
+# Lines that are joined at most, and words by which a licence text's start is found.
+_BLOCK, _OPENING = 4, 8
 LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright)([._-].*)?$"
 
 
-def _terms(text: str) -> Counter:
+def _terms(text: str) -> list[str]:
     """Words and numbers of a text; 2.0 is the same as 2, and identifiers fall into their parts."""
-    return Counter(term.removesuffix(".0") for term in _TERM.findall(text.lower()))
+    terms = (term.removesuffix(".0") for term in _TERM.findall(_HYPHEN.sub("", text.lower())))
+    return [word for term in terms for word in WORD_FORMS.get(term, term).split()]
 
 
 def _passages(text: str) -> set[str]:
@@ -86,46 +62,83 @@ def _passages(text: str) -> set[str]:
     return {passage for passage in joined if _CUE.search(passage)}
 
 
-class Notices:
-    """TF-IDF vectors of licence notices; a term's weight falls with the notices that hold it."""
+def tagged(text: str) -> str | None:
+    """The licence that SPDX tags of `text` state; several different tags all apply.
 
-    def __init__(self, notices: dict[str, tuple[str, ...]]):
-        tags = {licence: tuple(tag.format(licence) for tag in _SPDX) for licence in notices}
-        texts = [(licence, _terms(text)) for licence, lines in notices.items() for text in lines + tags[licence]]
-        spread = Counter(term for _, terms in texts for term in terms)
-        self._weight = {term: 1 + math.log((1 + len(texts)) / (1 + n)) for term, n in spread.items()}
-        self._unknown = 1 + math.log(1 + len(texts))
-        self._vectors = [(licence, self._unit(terms), {term for term in terms if term[0].isdigit()}) for licence, terms in texts]
+    Identifiers name the licence as notices do, without "-only" and "-or-later".
+    """
+    found = [_ANY_VERSION.sub("", tag).rstrip(".:-") for tag in _TAG.findall(text)]
+    known = [tag for tag in dict.fromkeys(found) if tag not in ("NONE", "NOASSERTION")]
+    if len(known) > 1:
+        known = [f"({tag})" if " OR " in tag and tag[0] != "(" else tag for tag in known]
+    return " AND ".join(known) or None
+
+
+class Notices:
+    """TF-IDF vectors of licence notices and texts; a term's weight falls with the ones that hold it."""
+
+    def __init__(self, notices: dict[str, tuple[str, ...]], texts: dict[str, str] = TEXTS):
+        short = [(licence, Counter(_terms(notice))) for licence, lines in notices.items() for notice in lines]
+        whole = [(licence, _terms(text)) for licence, text in texts.items()]
+        spread = Counter(term for terms in [*(terms for _, terms in short), *(set(terms) for _, terms in whole)] for term in set(terms))
+        total = len(short) + len(whole)
+        self._weight = {term: 1 + math.log((1 + total) / (1 + n)) for term, n in spread.items()}
+        self._unknown = 1 + math.log(1 + total)
+        self._notices = [(licence, self._unit(terms), self._marks(terms)) for licence, terms in short]
+        self._texts = [(licence, terms[:_OPENING], len(terms), self._unit(Counter(terms))) for licence, terms in whole]
+        openings = {"[^a-z0-9]+".join(opening) for _, opening, _, _ in self._texts}
+        self._openings = re.compile("|".join(sorted(openings)), re.IGNORECASE)
+        self._longest = max((len(text) for text in texts.values()), default=0)
 
     def _unit(self, terms: Counter) -> dict[str, float]:
         vector = {term: n * self._weight.get(term, self._unknown) for term, n in terms.items()}
         length = math.sqrt(sum(weight**2 for weight in vector.values())) or 1.0
         return {term: weight / length for term, weight in vector.items()}
 
+    @staticmethod
+    def _marks(terms: Counter) -> tuple[frozenset[str], frozenset[str]]:
+        """Telling words and numbers."""
+        return TELLING & terms.keys(), frozenset(term for term in terms if term[0].isdigit())
+
     def best(self, text: str) -> tuple[float, str]:
         """The highest cosine of any notice with `text`, and its licence; ties go to the later name."""
-        vector = self._unit(_terms(text))
-        return max(
-            (
-                (sum(w * vector.get(term, 0.0) for term, w in known.items()), licence)
-                for licence, known, numbers in self._vectors
-                if numbers <= vector.keys()
-            ),
-            default=(0.0, ""),
-        )
+        terms = Counter(_terms(text))
+        telling, numbers = self._marks(terms)
+        able = [(licence, known) for licence, known, marks in self._notices if marks[0] == telling and marks[1] <= numbers]
+        vector = self._unit(terms) if able else {}
+        return max(((_cosine(known, vector), licence) for licence, known in able), default=(0.0, ""))
+
+    def whole(self, text: str, least: float = LEAST_TEXT_COSINE) -> tuple[int, float, str]:
+        """Where the first whole licence text starts in `text`, its cosine and its licence; the end if there is none."""
+        for start in self._openings.finditer(text) if self._texts else ():
+            # Comment signs and indents may double a text's length.
+            words, opening = _terms(text[start.start() : start.start() + 2 * self._longest]), _terms(start.group())
+            able = [(licence, size, known) for licence, first, size, known in self._texts if first == opening]
+            cosine, licence = max((_cosine(known, self._unit(Counter(words[:size]))), licence) for licence, size, known in able)
+            if cosine >= least:
+                return start.start(), cosine, licence
+        return len(text), 0.0, ""
 
     def of_text(self, text: str, least: float) -> tuple[str | None, float | None]:
-        """The licence that a passage of `text` states best, or nothing."""
+        """The licence that `text` states, with the cosine of what states it (1 for a tag), or nothing."""
         if not _CUE.search(text):
             return None, None
-        cosine, licence = max(map(self.best, _passages(text)), default=(0.0, ""))
-        return (licence, cosine) if cosine >= least else (None, None)
+        if tag := tagged(text):
+            return tag, 1.0
+        end, *whole = self.whole(text)
+        noticed = max(map(self.best, _passages(_DENIED.sub(" ", text[:end]))), default=(0.0, ""))
+        cosine, licence = noticed if noticed[0] >= least else whole
+        return (licence, cosine) if licence else (None, None)
+
+
+def _cosine(one: dict[str, float], other: dict[str, float]) -> float:
+    return sum(weight * other.get(term, 0.0) for term, weight in one.items())
 
 
 def licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, least: float = LEAST_COSINE) -> DataFrame:
     """The licence of every file of `files` (path, text).
 
-    Returns per row: path, licence (SPDX identifier or null), origin ('own',
+    Returns per row: path, licence (SPDX identifier or expression, or null), origin ('own',
     'inherited' or null), cosine (of the notice) and directory (where an
     inherited licence comes from).
 

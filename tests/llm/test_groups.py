@@ -1,10 +1,13 @@
 """Operators that compare texts, against brute force, on rows made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+import textwrap
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -208,13 +211,65 @@ def test_licences_of_headers_and_titles():
 # (at your option) any later version."""
     for text, licence in {
         "// SPDX-License-Identifier: MIT\ncode": "MIT", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
-        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0", "SPDX-License-Identifier: Zlib": None,
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0", "SPDX-License-Identifier: Zlib": "Zlib",
         gnu.format("2, June 1991"): "GPL-2.0", gnu.format("3, 29 June 2007"): "GPL-3.0", header: "GPL-2.0",
         "GNU GENERAL PUBLIC LICENSE": None, "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     }.items():
         assert known.of_text(text, licences.LEAST_COSINE)[0] == licence, text
 
 
+def test_relatives_of_licences_stay_apart():
+    known = licences.Notices(licences.NOTICES)
+    for text, licence in {
+        "Eclipse Public License, Version 2.0": "EPL-2.0", "Licensed under the Common Public License, Version 1.0": None,
+        "CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0", "CC BY 3.0": None, "Licensed under the GPL v3": "GPL-3.0", "Licensed under the BSD License": None,
+        "SPDX-License-Identifier: MIT-0": "MIT-0", "SPDX-License-Identifier: MIT OR Apache-2.0": "MIT OR Apache-2.0",
+        "# SPDX-License-Identifier: (MIT OR ISC)\n# SPDX-License-Identifier: Zlib": "(MIT OR ISC) AND Zlib", "SPDX-License-Identifier: NONE": None,
+        "This is not released under the MIT License.": None, "It isn't\nreleased under the MIT License.": None,
+        "Not released under the MIT License. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.\n\nPermission is hereby granted, free of charge, to any person "
+        "obtaining a copy of the Font Software, to use, study, copy, merge and embed": "OFL-1.1",
+    }.items():
+        assert known.of_text(text, licences.LEAST_COSINE)[0] == licence, text
+
+
+def test_whole_licence_texts_name_themselves():
+    known = licences.Notices(licences.NOTICES)
+    for licence, text in licences.TEXTS.items():
+        wrapped = "\n".join(f" *   {line}" for line in textwrap.wrap(text.replace("copyright holder nor", "Example Company nor"), 60))
+        # A bundled part's licence follows the file's own.
+        for other in licences.TEXTS.values():
+            assert known.of_text(f"/* Copyright 2020 Example\n{wrapped}\n*/\n{other}", licences.LEAST_COSINE)[0] == licence
+    assert known.of_text(f"Apache License\nVersion 2.0, January 2004\n\n{licences.TEXTS['MIT']}", licences.LEAST_COSINE)[0] == "Apache-2.0"
+
+
+def test_cosine_of_notices_equals_a_dense_computation():
+    notices = {"A": ("alpha beta beta mit",), "B": ("beta gamma mit", "delta mit")}
+    known = licences.Notices(notices, {})
+    texts = ["alpha beta beta mit", "beta gamma mit", "delta mit"]
+    words = ["alpha", "beta", "gamma", "delta", "mit", "other"]
+    weight = [1 + math.log(4 / (1 + sum(word in text.split() for text in texts))) for word in words]
+    vectors = np.array([[text.split().count(word) * w for word, w in zip(words, weight, strict=True)] for text in [*texts, "beta other mit gamma"]])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors[:3] @ vectors[3]
+    assert known.best("beta other mit gamma") == (pytest.approx(cosines.max()), "ABB"[int(cosines.argmax())])
+
+
+def test_licences_are_inherited_from_the_nearest_directory(spark):
+    rng = random.Random(5)
+    folders = ["/".join(rng.choices("abc", k=rng.randrange(5))) for _ in range(40)]
+    files = [(f"{folder}/f{i}".lstrip("/"), "code") for i, folder in enumerate(folders)]
+    grants = {folder: rng.choice(["MIT", "ISC", "Zlib"]) for folder in rng.sample(sorted(set(folders)), 8)}
+    files += [(f"{folder}/LICENSE".lstrip("/"), f"Released under the {name} License") for folder, name in grants.items()]
+    got = licences.licences(spark.createDataFrame(files + files[:3], "path string, text string")).collect()
+    assert len(got) == len(files) + 3
+    for row in got:
+        above = row.path.split("/")[:-1]
+        near = [folder for folder in ("/".join(above[:n]) for n in range(len(above), -1, -1)) if folder in grants]
+        assert row.licence == (grants[near[0]] if near else None), row
+    assert licences.licences(spark.createDataFrame([], "path string, text string, licence int")).count() == 0
+
+
 def test_licences_of_files_and_directories(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING.txt", None),
