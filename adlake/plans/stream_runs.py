@@ -23,6 +23,7 @@ from adlake.streaming import lag
 from adlake.streaming.gold_stream import silver_to_gold_stream as start_gold_stream
 from adlake.streaming.jobs import DEFAULT, LakeStreams, drain
 from adlake.streaming.jobs import log_to_bronze as start_bronze
+from adlake.streaming.unique_clicks import log_to_sent_clicks, unique_clicks
 
 
 def _deliver_tail(lake: Lake, tables_dir: str) -> Lake:
@@ -107,6 +108,15 @@ def stream_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag.lake_lag(spark, lake.cfg, log)
 
 
+def unique_clicks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click once, after the stream stopped, the tail arrived and it resumed."""
+    lake = lake_with_log(spark, tables_dir, "unique-clicks")
+    drain(log_to_sent_clicks(lake.log, lake.cfg, AVAILABLE_NOW), bounded=True)
+    _deliver_tail(lake, tables_dir)
+    drain(log_to_sent_clicks(lake.log, lake.cfg, AVAILABLE_NOW), bounded=True)
+    return unique_clicks(spark, lake.cfg)
+
+
 def _partitioned_silver_dir(lake: Lake, trigger: str | None) -> str:
     path = lake.cfg.path("silver-parquet")
     query = sinks.stream_to_parquet(
