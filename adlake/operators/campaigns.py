@@ -13,6 +13,8 @@ from adlake.operators.audience import SESSION_GAP_MINUTES
 
 SHIFT_SCORE = 15.0
 OVERLAPS = 10
+# Campaigns whose steps among each other are held as a full matrix (32 MB).
+HEAD = 2048
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
@@ -133,62 +135,95 @@ def campaign_steps(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     return within.unionByName(across).groupBy("campaignId", "next").agg(F.count("*").alias("n"))
 
 
-def campaign_paths(silver: DataFrame, at_once: int = 64) -> DataFrame:
+def campaign_paths(silver: DataFrame, at_once: int = 64, head: int = HEAD) -> DataFrame:
     """Clicks that would be missing if visits ended before they reach a campaign: campaignId, clicks, lostClicks.
 
     Visits are taken for a Markov chain: from a campaign they go on, perhaps to
     the same one, or end, with the shares observed. A campaign's lost clicks are
     the visits that reach it, times the clicks expected from there to the end.
     Visits that reach it are its clicks over the times that a visit, once there,
-    comes by. Both expectations are sums over ever longer paths.
+    comes by.
 
     The steps between campaigns, at most the square of their number and mostly far
     fewer, are broadcast. The campaigns are dealt to tasks, each of which works out
-    `at_once` of them together.
+    `at_once` of them together. Most steps lead between the `head` most clicked
+    campaigns, for which each task inverts a matrix once.
     """
-    steps = campaign_steps(silver).toPandas()
-    clicks = steps.groupby("campaignId")["n"].sum().sort_index()
-    names = clicks.index
-    moves = steps[steps["next"].notna()]
-    start, end = names.get_indexer(moves["campaignId"]), names.get_indexer(moves["next"])
-    order = np.argsort(start, kind="stable")
-    share = moves["n"].to_numpy(float)[order] / clicks.to_numpy(float)[start[order]]
+    steps = campaign_steps(silver).toArrow()
+    start, end = (steps[name].combine_chunks().dictionary_encode() for name in ("campaignId", "next"))
+    ids = start.dictionary.to_pylist()
+    start, n = start.indices.to_numpy(), steps["n"].to_numpy()
+    clicks = np.zeros(len(ids), np.int64)
+    np.add.at(clicks, start, n)
+    # Campaigns are numbered from the most clicked one on.
+    order = sorted(range(len(ids)), key=lambda i: (-clicks[i], ids[i]))
+    rows = [(ids[i], number, int(clicks[i])) for number, i in enumerate(order)]
+    numbers = {name: number for name, number, _ in rows}
+    places = np.array([numbers[name] for name in end.dictionary.to_pylist()], np.int64)
+    moves = end.is_valid().to_numpy(zero_copy_only=False)
+    share = n[moves] / clicks[start[moves]]
+    start, end = np.argsort(order)[start[moves]], places[end.indices.drop_null().to_numpy()]
+    by_start = np.lexsort((end, start))
     spark = silver.sparkSession
-    shared = spark.sparkContext.broadcast((len(names), start[order], end[order], share))
+    shared = spark.sparkContext.broadcast((len(rows), start[by_start], end[by_start], share[by_start]))
 
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
+        visits = None
         for batch in batches:
             for at in range(0, len(batch), at_once):
                 some = batch.iloc[at : at + at_once]
-                if total is None:
-                    total = visits_until_end(*shared.value, np.ones((shared.value[0], 1)))[:, 0]
-                number = some["number"].to_numpy()
-                own = np.zeros((shared.value[0], len(number)))
-                own[number, np.arange(len(number))] = 1
-                returns = visits_until_end(*shared.value, own)[number, np.arange(len(number))]
+                visits = visits or Visits(*shared.value, head)
+                number, column = some["number"].to_numpy(), np.arange(len(some))
+                value = np.ones((shared.value[0], len(some) + 1))
+                value[:, :-1] = 0
+                value[number, column] = 1
+                found = visits.until_end(value)[number]
                 yield pd.DataFrame(
-                    {"campaignId": some["campaignId"], "clicks": some["clicks"], "lostClicks": some["clicks"] * total[number] / returns}
+                    {"campaignId": some["campaignId"], "clicks": some["clicks"], "lostClicks": some["clicks"] * found[:, -1] / found[column, column]}
                 )
 
-    rows = [(name, number, int(n)) for number, (name, n) in enumerate(clicks.items())]
     campaigns = spark.createDataFrame(rows, "campaignId string, number long, clicks long")
     return campaigns.repartition(len(rows) // at_once + 1, "number").mapInPandas(expected, "campaignId string, clicks long, lostClicks double")
 
 
-def visits_until_end(n: int, start: np.ndarray, end: np.ndarray, share: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Expected sum of `value` (a column each) over all states visited from every one of `n` states on.
+class Visits:
+    """Visits that go from state to state by the shares of the steps, sorted by `start`; every state can reach an end.
 
-    The steps are sorted by `start`. Paths of every length add their part until
-    none adds more than a billionth of a billionth; every state can reach an end.
+    Visits among the first `head` states are worked out directly, by inverting
+    their matrix. Those that leave these states and return are added up.
     """
-    total, part = value.copy(), value
-    begins = np.flatnonzero(np.diff(start, prepend=-1))
-    while len(start):
-        onward = np.zeros_like(part)
-        onward[start[begins]] = np.add.reduceat(share[:, None] * part[end], begins, axis=0)
-        part = onward
-        total += part
-        if part.max(initial=0) <= 1e-13 * total.max(initial=0):
-            break
-    return total
+
+    def __init__(self, n: int, start: np.ndarray, end: np.ndarray, share: np.ndarray, head: int):
+        self.head = min(n, head)
+        inner = (start < self.head) & (end < self.head)
+        matrix = np.eye(self.head)
+        matrix[start[inner], end[inner]] -= share[inner]
+        self.within = np.linalg.inv(matrix)
+        self.leaving, self.later = ((start[some], end[some], share[some]) for some in ((start < self.head) & ~inner, start >= self.head))
+
+    def until_end(self, value: np.ndarray) -> np.ndarray:
+        """Expected sum of `value` (a column each) over all states visited from every state on."""
+        part = self._through_head(value)
+        total = part.copy()
+        while len(self.later[0]):
+            # What visits add that go on from a later state, by one step and then within the first ones.
+            part = self._through_head(_onward(*self.later, part))
+            total += part
+            if part.max(initial=0) <= 1e-13 * total.max(initial=0):
+                break
+        return total
+
+    def _through_head(self, value: np.ndarray) -> np.ndarray:
+        found = value + _onward(*self.leaving, value)
+        found[: self.head] = self.within @ found[: self.head]
+        return found
+
+
+def _onward(start: np.ndarray, end: np.ndarray, share: np.ndarray, value: np.ndarray, at_once: int = 1 << 17) -> np.ndarray:
+    """The value expected one step on from every state; no more than `at_once` steps are held together."""
+    onward = np.zeros_like(value)
+    for at in range(0, len(start), at_once):
+        some = slice(at, at + at_once)
+        begins = np.flatnonzero(np.diff(start[some], prepend=-1))
+        onward[start[some][begins]] += np.add.reduceat(share[some, None] * value[end[some]], begins, axis=0)
+    return onward

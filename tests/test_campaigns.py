@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -133,10 +134,23 @@ def test_lost_clicks_against_a_matrix_solved_directly(silver, clicks):
         kept = [j for j in range(len(names)) if j != i]
         visits = np.linalg.solve(np.eye(len(kept)) - steps[np.ix_(kept, kept)].T, starts[kept])
         expected[name] = (clicked[name], clicked.total() - visits.sum())
-    got = {row.campaignId: (row.clicks, row.lostClicks) for row in campaigns.campaign_paths(silver, at_once=2).collect()}
-    assert got.keys() == expected.keys()
-    for name, (n, lost) in got.items():
-        assert n == expected[name][0] and math.isclose(lost, expected[name][1], rel_tol=1e-6)
+    for head in (campaigns.HEAD, 3, 0):
+        got = {row.campaignId: (row.clicks, row.lostClicks) for row in campaigns.campaign_paths(silver, at_once=2, head=head).collect()}
+        assert got.keys() == expected.keys()
+        for name, (n, lost) in got.items():
+            assert n == expected[name][0] and math.isclose(lost, expected[name][1], rel_tol=1e-6)
+
+
+def test_long_visits_take_no_longer_to_work_out():
+    # Made-up steps: visits move on among 300 campaigns and end after 100,000 clicks on average; 20 more lead back there.
+    n, rest = 300, 20
+    start = np.concatenate((np.repeat(np.arange(n), n), np.arange(n, n + rest)))
+    end = np.concatenate((np.tile(np.arange(n), n), np.arange(rest)))
+    share = np.concatenate((np.full(n * n, (1 - 1e-5) / n), np.full(rest, 0.5)))
+    began = time.process_time()
+    found = campaigns.Visits(n + rest, start, end, share, n).until_end(np.ones((n + rest, 1)))[:, 0]
+    assert time.process_time() - began < 20
+    assert np.allclose(found[:n], 1e5, rtol=1e-6) and np.allclose(found[n:], 1 + 0.5e5, rtol=1e-6)
 
 
 @pytest.mark.parametrize("name", ["reach_over_dates", "audience_overlap", "campaign_paths", "click_rate_shifts"])
