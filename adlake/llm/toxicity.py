@@ -4,18 +4,20 @@ A word's embedding is the sum of those of its hash and of the hashes of its
 beginnings, so that derived forms of a word learn from each other. Filters of
 several widths slide over the embeddings of a whole text, each keeps its highest
 response anywhere in it, and a linear layer turns these into a logit. All of it
-is numpy: training on the Spark driver over a bounded sample, and scoring inside
-the tasks that read the texts.
+is numpy inside Spark tasks. The labelled texts are dealt into lanes of bounded
+size. One lane gives a first network, which all lanes then improve side by side;
+the changes they make are averaged.
 
 Languages differ in how far clean texts reach towards the toxic side. So a
-threshold is calibrated for each language on texts kept from the fitting, and
+threshold is calibrated for each language on all texts kept from the fitting, and
 scores are shifted so that every threshold lies at 0.5. A text's language is
 guessed from its commonest function words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import copy
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,8 +30,10 @@ from adlake.llm.frames import map_batches, slices, table
 from adlake.llm.quality import held_out
 from adlake.llm.shingles import mix
 
-# Labelled texts to learn from at most, and the longest of them in characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 8_000, 20_000
+# About how many texts, and how many bytes of them, one task learns from at once.
+LANE_TEXTS, LANE_BYTES = 6_000, 1 << 24
+# Steps that a new network is fitted in at least.
+STEPS = 600
 TOXIC = 0.5
 
 SLOTS = 1 << 16
@@ -166,27 +170,49 @@ class Network:
         out = numbers.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32)
         return cls(words, filters, [np.zeros(FILTERS, np.float32) for _ in WIDTHS], out, np.full(1, -1.0, np.float32))
 
+    def parts(self) -> list[np.ndarray]:
+        """All that is learnt."""
+        return [self.words, *self.filters, *self.bias, self.out, self.start]
+
     def embed(self, slots: np.ndarray) -> np.ndarray:
         total = self.words[slots[:, 0]]
         for column in range(1, slots.shape[1]):
             total += self.words[slots[:, column]]
         return total
 
-    def responses(self, slots: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The embeddings, and every filter's response at every word but the last `max(WIDTHS)`, by width."""
+    def responses(self, slots: np.ndarray) -> list[np.ndarray]:
+        """Every filter's response at every word but the last `max(WIDTHS)`, by width."""
         embedded = self.embed(slots)
         n = len(embedded) - max(WIDTHS)
         found = []
         for filters, bias in zip(self.filters, self.bias, strict=True):
             found.append(sum(embedded[j : n + j] @ part for j, part in enumerate(filters)) + bias)
-        return embedded, found
+        return found
+
+    def peaks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The word of each text where every filter responds most, and that response: by width, text and filter."""
+        shape = len(WIDTHS), len(words.starts), FILTERS
+        places, most = np.zeros(shape, np.int64), np.full(shape, -np.inf, np.float32)
+        last = len(words.slots) - max(WIDTHS)
+        for at in range(0, last, _WORDS_AT_ONCE):
+            upto = min(at + _WORDS_AT_ONCE, last)
+            found = np.stack(self.responses(words.slots[at : upto + max(WIDTHS)]))
+            for text in np.flatnonzero((words.starts < upto) & (words.ends >= at)):
+                start = max(words.starts[text] - at, 0)
+                own = found[:, start : words.ends[text] + 1 - at]
+                place = own.argmax(axis=1)
+                peak = np.take_along_axis(own, place[:, None], axis=1)[:, 0]
+                better = peak > most[:, text]
+                places[:, text] = np.where(better, place + start + at, places[:, text])
+                most[:, text] = np.where(better, peak, most[:, text])
+        return places, most
 
     def logits(self, words: Words) -> np.ndarray:
         pooled = np.zeros((len(words.starts), len(self.out)), np.float32)
         last = len(words.slots) - max(WIDTHS)
         for at in range(0, last, _WORDS_AT_ONCE):
             upto = min(at + _WORDS_AT_ONCE, last)
-            _, found = self.responses(words.slots[at : upto + max(WIDTHS)])
+            found = self.responses(words.slots[at : upto + max(WIDTHS)])
             texts = np.flatnonzero((words.starts < upto) & (words.ends >= at))
             if len(texts):
                 spans = np.stack((np.maximum(words.starts[texts], at), np.minimum(words.ends[texts] + 1, upto)), axis=1).ravel() - at
@@ -195,13 +221,19 @@ class Network:
                 pooled[texts] = np.maximum(pooled[texts], peaks)
         return pooled @ self.out + self.start
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Probability that each text is toxic, 0 to 1, with its language's threshold at 0.5."""
-        found = [np.empty(0)]
+    def rate(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's logit, and the position of its language in `_LANGUAGES`."""
+        logits, languages = [np.empty(0)], [np.empty(0, np.int64)]
         for start, end in slices([len(text or "") for text in texts], _SLICE_BYTES):
             words = read_words(texts[start:end])
-            found.append(self.logits(words) - self.shift[words.language])
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(found).astype(float), -500, 500)))
+            logits.append(self.logits(words))
+            languages.append(words.language)
+        return np.concatenate(logits).astype(float), np.concatenate(languages)
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        """Probability that each text is toxic, 0 to 1, with its language's threshold at 0.5."""
+        logits, languages = self.rate(texts)
+        return 1 / (1 + np.exp(-np.clip(logits - self.shift[languages], -500, 500)))
 
 
 def _picked(words: Words, texts: np.ndarray) -> Words:
@@ -214,12 +246,15 @@ def _picked(words: Words, texts: np.ndarray) -> Words:
     return Words(slots, first, first + sizes - pad, words.language[texts])
 
 
-def fit(words: Words, labels: np.ndarray, steps: int = 600, batch: int = 32, rate: float = 0.2, seed: int = 12) -> Network:
-    """Fit a network to 0/1 `labels` of texts in at least `steps` steps of Adagrad; toxic texts weigh as much as all others."""
-    network, numbers = Network.fresh(seed), np.random.default_rng(seed)
+def fit(network: Network, words: Words, labels: np.ndarray, steps: int = STEPS, batch: int = 32, rate: float = 0.2, seed: int = 12) -> None:
+    """Fit `network` to 0/1 `labels` of texts by Adagrad; toxic texts weigh as much as all others.
+
+    All texts are gone through as often as `steps` steps need, and once at least.
+    """
+    numbers = np.random.default_rng(seed)
     toxic = labels.mean() if len(labels) else 0.5
     weight = np.where(labels == 1, 0.5 / max(toxic, 1e-3), 0.5 / max(1 - toxic, 1e-3))
-    parts = [network.words, *network.filters, *network.bias, network.out, network.start]
+    parts = network.parts()
     seen = [np.full(part.shape, 1e-2, np.float32) for part in parts]
 
     def step(which: int, change: np.ndarray, rows=...) -> None:
@@ -231,10 +266,9 @@ def fit(words: Words, labels: np.ndarray, steps: int = 600, batch: int = 32, rat
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
             some = _picked(words, chosen)
-            embedded, found = network.responses(some.slots)
             # Only the words where a filter responds most are changed.
-            peaks = [np.array([s + each[s : e + 1].argmax(axis=0) for s, e in zip(some.starts, some.ends, strict=True)]) for each in found]
-            pooled = np.concatenate([np.take_along_axis(each, peak, axis=0) for each, peak in zip(found, peaks, strict=True)], axis=1)
+            peaks, most = network.peaks(some)
+            pooled = np.concatenate(most, axis=1)
             active = np.maximum(pooled, 0)
             chance = 1 / (1 + np.exp(-np.clip(active @ network.out + network.start, -50, 50)))
             slope = ((chance - labels[chosen]) * weight[chosen] / len(chosen)).astype(np.float32)
@@ -244,8 +278,9 @@ def fit(words: Words, labels: np.ndarray, steps: int = 600, batch: int = 32, rat
             places, changes = [], []
             for k, (filters, peak) in enumerate(zip(network.filters, peaks, strict=True)):
                 own = back[:, k * FILTERS : (k + 1) * FILTERS]
-                window = embedded[peak[:, :, None] + np.arange(len(filters))]
-                places.append((peak[:, :, None] + np.arange(len(filters))).ravel())
+                near = peak[:, :, None] + np.arange(len(filters))
+                window = network.embed(some.slots[near.ravel()]).reshape(*near.shape, SIZE)
+                places.append(near.ravel())
                 changes.append(np.einsum("df,wsf->dfws", own, filters).reshape(-1, SIZE))
                 step(1 + k, np.einsum("df,dfws->wsf", own, window))
                 step(1 + len(WIDTHS) + k, own.sum(axis=0))
@@ -255,70 +290,129 @@ def fit(words: Words, labels: np.ndarray, steps: int = 600, batch: int = 32, rat
             np.add.at(total, at_row.ravel(), np.repeat(np.concatenate(changes), slots.shape[1], axis=0))
             total[rows == 0] = 0
             step(0, total, rows)
-    return network
 
 
-def threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The logit that parts 0/1 `labels` with the best F1 score, midway between its neighbours."""
+def threshold(logits: np.ndarray, toxic: np.ndarray, texts: np.ndarray | None = None) -> float:
+    """The logit that parts toxic texts from others with the best F1 score, midway between its neighbours.
+
+    `toxic` counts the toxic texts at each logit, `texts` all of them (one if not given).
+    """
     order = np.argsort(-logits)
-    ranked, hits = logits[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(labels) + 1) + labels.sum())
-    best = int(f1.argmax())
+    ranked, hits = logits[order], np.cumsum(toxic[order])
+    taken = np.cumsum(np.ones(len(logits)) if texts is None else texts[order])
+    best = int((2 * hits / (taken + toxic.sum())).argmax())
     return float(ranked[best] + ranked[min(best + 1, len(ranked) - 1)]) / 2
 
 
-def calibrate(network: Network, words: Words, labels: np.ndarray, least: int = 10) -> None:
-    """Set the threshold of every language with at least `least` texts of either label; others share one."""
-    if min(labels.sum(), len(labels) - labels.sum()) < 1:
-        return
-    logits = network.logits(words)
-    network.shift[:] = threshold(logits, labels)
-    for language in range(len(_LANGUAGES)):
-        own = words.language == language
-        if min(labels[own].sum(), own.sum() - labels[own].sum()) >= least:
-            network.shift[language] = threshold(logits[own], labels[own])
+def calibrate(network: Network, known: DataFrame, least: int = 10) -> None:
+    """Set the threshold of every language with at least `least` texts of either label in `known`; others share one.
+
+    Texts are counted by logit, to a thousandth, so what is collected is bounded.
+    """
+    shared = known.sparkSession.sparkContext.broadcast(network)
+
+    def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        logits, languages = shared.value.rate(batch.column("text").to_pylist())
+        places = np.round(np.clip(logits, -100, 100) * 1000).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(languages), pa.array(places), batch.column("toxic")], ["language", "place", "toxic"])
+
+    counted = (
+        map_batches(known.select("toxic", "text"), each, "language long, place long, toxic double")
+        .groupBy("language", "place")
+        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
+        .toPandas()
+    )
 
+    def parted(some: pd.DataFrame, least: int) -> float | None:
+        some = some.groupby("place", as_index=False)[["toxic", "texts"]].sum()
+        toxic, texts = some["toxic"].to_numpy(float), some["texts"].to_numpy(float)
+        return threshold(some["place"].to_numpy(float) / 1000, toxic, texts) if min(toxic.sum(), (texts - toxic).sum()) >= least else None
 
-def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> Network:
-    """A network learnt from labelled texts outside the held-out fifth of all ids.
+    common = parted(counted, 1)
+    if common is not None:
+        network.shift[:] = common
+        for language in range(len(_LANGUAGES)):
+            own = parted(counted[counted["language"] == language], least)
+            network.shift[language] = common if own is None else own
 
-    At most `sample_rows` labels are used, taken by a hash of the id, and of
-    these the texts of up to `sample_chars` characters; scores cover texts of any
-    length. Null labels and ids are left out. A quarter of the texts is kept to
-    calibrate thresholds. Without any labels no text is toxic.
+
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs` with a label outside the held-out fifth of all ids, with `toxic` and a hash to deal them by.
+
+    Null labels and ids are left out. Labels grow with the documents, so they are
+    shuffled, never broadcast.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
         .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
         .dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
     )
-    texts = docs.select("doc_id", "text").where(F.char_length("text") <= sample_chars)
-    known = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+    return docs.where(~held_out()).join(chosen.hint("merge"), "doc_id").withColumn("dealt", F.xxhash64("doc_id"))
 
-    def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = read_words(batch.column(2).to_pylist())
-        rows = [words.slots[s:e].tobytes() for s, e in zip(words.starts, words.ends, strict=True)]
-        columns = [*batch.columns[:2], pa.array(rows, pa.binary()), pa.array(words.language, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "words", "language"])
-
-    found = map_batches(known, each, "doc_id long, toxic double, words binary, language int").toPandas()
-    found = found.sort_values(["doc_id", "words"])  # the same network whatever order the rows arrive in
-    words, toxic = _gathered(found["words"], found["language"].to_numpy(np.int64)), found["toxic"].to_numpy(np.float32)
-    kept = np.arange(len(toxic)) % 4 == 3
-    network = fit(_picked(words, np.flatnonzero(~kept)), toxic[~kept])
-    calibrate(network, _picked(words, np.flatnonzero(kept)), toxic[kept])
+
+def learn(docs: DataFrame, labels: DataFrame, lane_texts: int = LANE_TEXTS, lane_bytes: int = LANE_BYTES) -> Network:
+    """A network learnt from all labelled texts outside the held-out fifth of all ids.
+
+    A quarter of the texts is kept to calibrate thresholds. The rest is dealt by
+    a hash of the id into lanes of about `lane_texts` texts and `lane_bytes` bytes
+    at most. Without any labels no text is toxic.
+    """
+    known = labelled(docs.select("doc_id", "text"), labels)
+    kept = F.pmod("dealt", F.lit(4)) == 3
+    sizes = labelled(docs.select("doc_id", F.octet_length("text").alias("size")), labels)  # texts stay where they are
+    size = sizes.where(~kept).agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    lanes = max(-(-size[0] // lane_texts), -(-size[1] // lane_bytes), 1)
+    dealt = known.where(~kept).withColumn("lane", F.pmod(F.shiftright("dealt", 2), F.lit(lanes)))
+    network = improved(Network.fresh(), dealt.where("lane = 0"), 1, STEPS)
+    if lanes > 1:
+        network = improved(network, dealt, lanes, 1)
+    calibrate(network, known.where(kept))
     return network
 
 
-def _gathered(rows: Iterator[bytes], language: np.ndarray) -> Words:
-    columns, pad = 1 + len(_PREFIXES), max(WIDTHS)
-    blank = np.zeros((pad, columns), np.int32)
-    parts = [part for row in rows for part in (np.frombuffer(row, np.int32).reshape(-1, columns), blank)]
-    counts = np.array([len(part) for part in parts[::2]], np.int64)
-    first = np.cumsum(counts + pad) - counts - pad
-    return Words(np.concatenate([*parts, blank]), first, first + counts, language)
+# Changes are added up as whole numbers of this size, so their order makes no difference.
+_UNIT = 2.0**-32
+
+
+def improved(network: Network, dealt: DataFrame, lanes: int, steps: int) -> Network:
+    """`network` after every lane of labelled texts went on fitting it, each on its own.
+
+    Every weight changes by the mean over the lanes that changed its row, so a
+    word that few lanes have is learnt as fast as a common one.
+    """
+    shared = dealt.sparkSession.sparkContext.broadcast(network)
+    columns = [f"c{i}" for i in range(SIZE)]
+
+    def each(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by([("doc_id", "ascending"), ("text", "ascending")])  # the same whatever order the rows arrive in
+        own = copy.deepcopy(shared.value)
+        fit(own, read_words(lane["text"].to_pylist()), lane["toxic"].to_numpy().astype(np.float32), steps)
+        change = np.round((_rows(own) - _rows(shared.value)) / _UNIT).astype(np.int64)
+        at = np.flatnonzero(change.any(axis=1))
+        return pa.table([pa.array(at), *(pa.array(column) for column in change[at].T)], ["at", *columns])
+
+    changes = (
+        dealt.select("lane", "doc_id", "toxic", "text")
+        .repartition(lanes, "lane")
+        .groupBy("lane")
+        .applyInArrow(each, f"at long, {', '.join(f'{name} long' for name in columns)}")
+        .groupBy("at")
+        .agg(F.count("*").alias("lanes"), *(F.sum(name).alias(name) for name in columns))
+        .toPandas()
+    )
+    rows = _rows(network)
+    rows[changes["at"]] += changes[columns].to_numpy(float) * _UNIT / changes[["lanes"]].to_numpy(float)
+    found, flat, at = copy.deepcopy(network), rows.ravel(), 0
+    for part in found.parts():
+        part[...] = flat[at : at + part.size].reshape(part.shape)
+        at += part.size
+    return found
+
+
+def _rows(network: Network) -> np.ndarray:
+    """All weights in rows of `SIZE`; each word's embedding is one."""
+    flat = np.concatenate([part.ravel() for part in network.parts()]).astype(float)
+    return np.pad(flat, (0, -len(flat) % SIZE)).reshape(-1, SIZE)
 
 
 def scorer(spark: SparkSession, network: Network) -> Callable[[str], Column]:

@@ -49,6 +49,37 @@ def test_toxic_texts_of_the_held_out_rows_are_found(spark, data_root):
     assert (found & toxic).sum() > 0.85 * toxic.sum() and (found & ~toxic).sum() < 0.02 * (~toxic).sum()
 
 
+def test_all_labelled_texts_are_learnt_from(spark):
+    # Made-up texts with two invented insults, one of which only long texts have.
+    rng = random.Random(3)
+    plain = "some plain words of a made up text".split()
+    rows = [(i, " ".join(rng.choices(plain, k=6000 if i % 8 == 4 else 30)) + {0: " you zork!", 4: " you blarg!"}.get(i % 8, "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    for lane_texts in (toxicity.LANE_TEXTS, 80):
+        network = toxicity.learn(docs, labels, lane_texts)
+        assert (network.score(["some plain text", "a made up zork", "a made up blarg"]) >= 0.5).tolist() == [False, True, True]
+
+
+def test_words_are_learnt_that_only_other_lanes_have(spark):
+    # Made-up texts: the second lane alone has the invented insult.
+    rows = [(lane, i, float(lane and i % 2), "plain words" + " blarg" * (lane and i % 2)) for lane in (0, 1) for i in range(200)]
+    dealt = spark.createDataFrame(rows, "lane long, doc_id long, toxic double, text string")
+    first = toxicity.improved(toxicity.Network.fresh(), dealt.where("lane = 0"), 1, 50)
+    second = toxicity.improved(first, dealt, 2, 50)
+    gap = [np.diff(network.rate(["plain words", "plain words blarg"])[0])[0] for network in (first, second)]
+    assert gap[1] > gap[0] + 0.5
+
+
+def test_filters_peak_at_the_same_words_in_pieces(monkeypatch):
+    words = toxicity.read_words(["", "one two", " ".join(f"w{i}" for i in range(50))])
+    network = toxicity.Network.fresh()
+    places, most = network.peaks(words)
+    monkeypatch.setattr(toxicity, "_WORDS_AT_ONCE", 7)
+    pieces = network.peaks(words)
+    assert (pieces[0] == places).all() and np.allclose(pieces[1], most)
+
+
 def test_odd_tables(spark):
     # Made-up texts: clean ones, some with an invented insult, odd ones, and repeated rows.
     rng = random.Random(2)
